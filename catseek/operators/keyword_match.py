@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catseek.functions.patterns import hit_keywords, pattern_columns, table_keyword_test
+from catseek.session import reliable_checkpoint
 
 # Upper bound on rows of a keyword table broadcast in one piece.
 MAX_BROADCAST_KEYWORDS = 20_000
@@ -29,6 +30,17 @@ MAX_BROADCAST_KEYWORDS = 20_000
 MAX_BROADCAST_DIMENSION = 100_000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than cores.
+
+    A large input already has many more partitions than cores, so this never
+    moves its rows; it only lets a small input made of a few large row
+    groups be matched by every core instead of one or two.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_DIMENSION) -> DataFrame:
     """Broadcast ``df`` if it holds at most ``max_rows`` rows, else leave it to the planner."""
     n = df.limit(max_rows + 1).count()
@@ -53,6 +65,16 @@ def list_hits(
     return low.select(*keys, F.explode(arr).alias("key_word"))
 
 
+def prepare_keywords(keywords: DataFrame) -> DataFrame:
+    """Materialise a keyword table with its pattern columns, ready for :func:`table_hits`.
+
+    The table is small; materialising it once keeps sizing and broadcasting
+    it from recomputing the plan that produced it.
+    """
+    kw = keywords.select("key_word").where(F.col("key_word").isNotNull())
+    return reliable_checkpoint(kw.select("key_word", *pattern_columns(F.col("key_word"))))
+
+
 def _chunks(keywords: DataFrame, max_rows: int) -> list[DataFrame]:
     """Split a keyword table into pieces of at most ``max_rows`` rows each."""
     n = keywords.count()
@@ -80,9 +102,10 @@ def table_hits(
     """Rows ``keys + key_word`` for every keyword of a table the value contains.
 
     ``keywords`` needs a ``key_word`` column; it should hold distinct values.
+    Pass the result of :func:`prepare_keywords` when one keyword table is
+    matched against several sources.
     """
-    kw = keywords.select("key_word").where(F.col("key_word").isNotNull())
-    kw = kw.select("key_word", *pattern_columns(F.col("key_word")))
+    kw = keywords if "_pat" in keywords.columns else prepare_keywords(keywords)
     extra = [case_col] if case_col else []
     low = df.select(*keys, *([value] if value not in keys else []), *extra, F.lower(F.col(value)).alias("_low"))
     cond: Column = table_keyword_test(

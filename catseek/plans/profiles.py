@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from catseek.operators import searches as S
 from catseek.operators.keyword_match import keyword_hits as match_keywords
+from catseek.operators.keyword_match import prepare_keywords
 from catseek.operators.objects import qualified
 from catseek.operators.scope import all_database_rules, with_rules
 from catseek.plans.documents import requested_keywords
@@ -253,7 +254,7 @@ def require_all_keywords(hits: DataFrame, keys: Sequence[str], n_keywords: Colum
 def require_all_long(spark: SparkSession, path: str) -> DataFrame:
     """Objects whose definition text hits every one of the ten most requested keywords."""
     cat = load_catalog(spark, path)
-    top = most_requested_keywords(spark, path, 10)
+    top = prepare_keywords(most_requested_keywords(spark, path, 10))
     n = top.count()
     hits = S.definition_hits(cat, top, all_database_rules(cat.databases), how="left")
     return require_all_keywords(hits, ["db", "object_id"], n)
