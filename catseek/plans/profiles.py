@@ -117,11 +117,12 @@ def catalog_orphans(spark: SparkSession, path: str) -> DataFrame:
         df.write.partitionBy("db").parquet(f"{quarantine}/{kind}")
     return _union(
         [
-            spark.read.parquet(f"{quarantine}/{kind}")
+            spark.read.schema(df.schema)
+            .parquet(f"{quarantine}/{kind}")
             .groupBy("db")
             .agg(F.count(F.lit(1)).alias("orphans"))
             .select("db", F.lit(kind).alias("kind"), "orphans")
-            for kind in rows
+            for kind, df in rows.items()
         ]
     )
 
