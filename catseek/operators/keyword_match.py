@@ -30,13 +30,25 @@ MAX_BROADCAST_KEYWORDS = 20_000
 MAX_BROADCAST_DIMENSION = 100_000
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions than cores.
+# Keyword lists at least this long make matching costly enough to spread text.
+HEAVY_LIST = 5
 
-    A large input already has many more partitions than cores, so this never
-    moves its rows; it only lets a small input made of a few large row
-    groups be matched by every core instead of one or two.
+
+def heavy_match(keywords: Sequence[str] | DataFrame) -> bool:
+    """Is matching these keywords costly per row (a table, or a long list)?"""
+    return isinstance(keywords, DataFrame) or len(keywords) >= HEAVY_LIST
+
+
+def spread(df: DataFrame, heavy: bool = True) -> DataFrame:
+    """Spread rows over all cores when costly matching meets too few partitions.
+
+    Call it on a plain scan.  A large input already has many more partitions
+    than cores, so this never moves its rows; it only lets a small input
+    made of a few large row groups be matched by every core instead of one
+    or two when the per-row work is high (see :func:`heavy_match`).
     """
+    if not heavy:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 

@@ -32,7 +32,7 @@ from catseek.functions.patterns import (
     SET_MESSAGING,
     SET_OBJECT_NAME,
 )
-from catseek.operators.keyword_match import keyword_hits, spread
+from catseek.operators.keyword_match import heavy_match, keyword_hits, spread
 from catseek.operators.objects import drop_system_tables, parented, qualified
 from catseek.operators.scope import with_rules
 from catseek.sources.catalog import Catalog
@@ -51,14 +51,15 @@ def fragment_hits(cat: Catalog, keywords: Keywords, rules: DataFrame, how: str =
     ``(db, case_sensitive)``; ``how='inner'`` limits the search to its
     databases, ``'left'`` searches all and treats unknown ones as insensitive.
     """
-    defs = spread(cat.definitions.where(F.col("text").isNotNull()).select("db", "object_id", "colid", "text"))
+    defs = cat.definitions.where(F.col("text").isNotNull()).select("db", "object_id", "colid", "text")
+    defs = spread(defs, heavy_match(keywords))
     defs = with_rules(defs, rules, how)
     return keyword_hits(defs, ["db", "object_id", "colid"], "text", keywords, "case_sensitive", text=True)
 
 
 def definition_hits(cat: Catalog, keywords: Keywords, rules: DataFrame, how: str = "inner") -> DataFrame:
     """``(db, object_id, key_word)``, once per object whose text hits the keyword."""
-    defs = spread(cat.definitions.where(F.col("text").isNotNull()).select("db", "object_id", "text"))
+    defs = spread(cat.definitions.where(F.col("text").isNotNull()).select("db", "object_id", "text"), heavy_match(keywords))
     defs = with_rules(defs, rules, how)
     hits = keyword_hits(defs, ["db", "object_id"], "text", keywords, "case_sensitive", text=True)
     return hits.distinct()
