@@ -67,13 +67,14 @@ def definition_hits(cat: Catalog, keywords: Keywords, rules: DataFrame, how: str
 
 def object_name_hits(cat: Catalog, keywords: Keywords, rules: DataFrame) -> DataFrame:
     """``(db, object_id, key_word)`` for objects whose bare name hits (repeats kept)."""
-    o = with_rules(cat.objects.select("db", "object_id", "name"), rules, "inner")
+    o = with_rules(spread(cat.objects.select("db", "object_id", "name"), heavy_match(keywords)), rules, "inner")
     return keyword_hits(o, ["db", "object_id"], "name", keywords, "case_sensitive", text=False)
 
 
 def column_name_hits(cat: Catalog, keywords: Keywords, rules: DataFrame) -> DataFrame:
     """``(db, object_id, column_name, key_word)`` for columns whose name hits."""
-    c = with_rules(cat.columns.select("db", "object_id", F.col("name").alias("column_name")), rules, "inner")
+    columns = spread(cat.columns.select("db", "object_id", F.col("name").alias("column_name")), heavy_match(keywords))
+    c = with_rules(columns, rules, "inner")
     return keyword_hits(
         c, ["db", "object_id", "column_name"], "column_name", keywords, "case_sensitive", text=False
     )

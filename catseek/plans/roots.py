@@ -14,24 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType
 
+from catseek.operators.keyword_match import bounded_broadcast
 from catseek.session import reliable_checkpoint
 from catseek.sources.catalog import read_table
 
 OPEN, ROOT, BROKEN = "open", "root", "broken"
 
 
-def root_objects(objects: DataFrame, max_rounds: int = 64) -> DataFrame:
+def root_objects(objects: DataFrame) -> DataFrame:
     """``(db, object_id, root_object_id, depth, broken)`` for every distinct object.
 
     Parent 0 or an id naming no object of the same database ends a chain; in
     the second case ``broken`` is true and the root is the last existing
     object.  Objects on or leading into a cycle get NULL root and depth and
-    ``broken`` true.
+    ``broken`` true.  Every round at least doubles the steps of each open
+    pointer, and pointers stop once past their database's object count, so
+    the loop ends after about log2 of the largest database's size.
     """
     nodes = objects.select("db", "object_id", "parent_object_id").dropDuplicates(["db", "object_id"])
     sizes = nodes.groupBy("db").agg(F.count(F.lit(1)).alias("_size"))
     known = nodes.select("db", F.col("object_id").alias("parent_object_id"), F.lit(True).alias("_exists"))
-    start = nodes.join(known, ["db", "parent_object_id"], "left").join(F.broadcast(sizes), "db")
+    start = nodes.join(known, ["db", "parent_object_id"], "left").join(bounded_broadcast(sizes), "db")
     has_parent = F.col("parent_object_id") != 0
     state = start.select(
         "db",
@@ -47,7 +50,7 @@ def root_objects(objects: DataFrame, max_rounds: int = 64) -> DataFrame:
         "_size",
     )
     state = reliable_checkpoint(state)
-    for _ in range(max_rounds):
+    while True:
         pending = state.where((F.col("status") == OPEN) & (F.col("steps") <= F.col("_size")))
         if pending.limit(1).count() == 0:
             break
