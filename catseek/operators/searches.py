@@ -32,6 +32,7 @@ from catseek.functions.patterns import (
     SET_MESSAGING,
     SET_OBJECT_NAME,
 )
+from catseek.operators.definitions import assemble
 from catseek.operators.keyword_match import heavy_match, keyword_hits, spread
 from catseek.operators.objects import drop_system_tables, parented, qualified
 from catseek.operators.scope import with_rules
@@ -57,9 +58,20 @@ def fragment_hits(cat: Catalog, keywords: Keywords, rules: DataFrame, how: str =
     return keyword_hits(defs, ["db", "object_id", "colid"], "text", keywords, "case_sensitive", text=True)
 
 
-def definition_hits(cat: Catalog, keywords: Keywords, rules: DataFrame, how: str = "inner") -> DataFrame:
-    """``(db, object_id, key_word)``, once per object whose text hits the keyword."""
-    defs = spread(cat.definitions.where(F.col("text").isNotNull()).select("db", "object_id", "text"), heavy_match(keywords))
+def definition_hits(
+    cat: Catalog, keywords: Keywords, rules: DataFrame, how: str = "inner", whole_text: bool = False
+) -> DataFrame:
+    """``(db, object_id, key_word)``, once per object whose text hits the keyword.
+
+    Fragments are tested alone, or with ``whole_text`` each object's distinct
+    non-NULL fragments are joined in order first, so that a keyword cut by a
+    fragment boundary is found too (at the cost of one shuffle of the text).
+    """
+    if whole_text:
+        defs = assemble(cat.definitions, skip_null=True).select("db", "object_id", "text")
+    else:
+        defs = cat.definitions.where(F.col("text").isNotNull()).select("db", "object_id", "text")
+    defs = spread(defs, heavy_match(keywords))
     defs = with_rules(defs, rules, how)
     hits = keyword_hits(defs, ["db", "object_id"], "text", keywords, "case_sensitive", text=True)
     return hits.distinct()
@@ -189,10 +201,12 @@ def collect_parented_hits(
 # ---------------------------------------------------------------- flat layout
 
 
-def flat_definition_hits(cat: Catalog, keywords: Keywords, rules: DataFrame) -> DataFrame:
+def flat_definition_hits(
+    cat: Catalog, keywords: Keywords, rules: DataFrame, whole_text: bool = False
+) -> DataFrame:
     """Objects whose definition text hits, named schema.object; system tables included."""
     objs = qualified(cat.schemas, cat.objects)
-    hits = definition_hits(cat, keywords, rules)
+    hits = definition_hits(cat, keywords, rules, whole_text=whole_text)
     return hits.join(objs, ["db", "object_id"], "inner").select(*FLAT_ENTITY, "key_word")
 
 
@@ -216,11 +230,13 @@ def flat_column_hits(cat: Catalog, keywords: Keywords, rules: DataFrame) -> Data
     )
 
 
-def collect_flat_hits(cat: Catalog, keywords: Keywords, rules: DataFrame, names: str = "no") -> DataFrame:
+def collect_flat_hits(
+    cat: Catalog, keywords: Keywords, rules: DataFrame, names: str = "no", whole_text: bool = False
+) -> DataFrame:
     """Definition hits, plus object and column name hits when ``names='yes'`` (repeats kept)."""
     if names not in ("no", "yes"):
         raise ValueError(f"names must be 'no' or 'yes' in the flat layout, not {names!r}")
-    out = flat_definition_hits(cat, keywords, rules)
+    out = flat_definition_hits(cat, keywords, rules, whole_text)
     if names == "yes":
         out = out.unionByName(flat_object_name_hits(cat, keywords, rules)).unionByName(
             flat_column_hits(cat, keywords, rules)

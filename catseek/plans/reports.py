@@ -52,6 +52,7 @@ def search_flat(
     databases: str | None = None,
     pool_databases: bool = True,
     ordered: bool = True,
+    whole_text: bool = False,
 ) -> DataFrame:
     """Flat keyword report.
 
@@ -59,12 +60,14 @@ def search_flat(
     ``names`` is ``'no'`` (definitions only) or ``'yes'`` (plus object and
     column names); ``databases`` is a raw allow-list string or None for all
     non-system databases; ``pool_databases=False`` shares flags only within
-    one database.  Columns: ``db, object_name, type, type_desc`` and one
-    ``smallint`` flag per keyword, named after it, in keyword order.
+    one database; ``whole_text=True`` matches each object's joined fragments
+    instead of each fragment alone.  Columns: ``db, object_name, type,
+    type_desc`` and one ``smallint`` flag per keyword, named after it, in
+    keyword order.
     """
     kws = validate_keywords(keywords)
     rules = search_scope(cat.databases, "flat", databases)
-    hits = S.collect_flat_hits(cat, kws, rules, names)
+    hits = S.collect_flat_hits(cat, kws, rules, names, whole_text)
     match = ["object_name"] if pool_databases else ["db", "object_name"]
     m = combine(hit_matrix(hits, S.FLAT_ENTITY, kws, match), kws, combine_with)
     if ordered:
@@ -155,6 +158,11 @@ def report_flat_unpooled(spark: SparkSession, path: str) -> DataFrame:
     return search_flat(load_catalog(spark, path), DEAD_LOCK, "all", "no", pool_databases=False)
 
 
+def report_flat_whole_text(spark: SparkSession, path: str) -> DataFrame:
+    """Flat report for both keywords over whole definition texts, so words cut by fragments count."""
+    return search_flat(load_catalog(spark, path), DEAD_LOCK, "all", "no", whole_text=True)
+
+
 def report_flat_checked_in(spark: SparkSession, path: str) -> DataFrame:
     """Flat report for the single keyword 'key_word', whose '_' is a wildcard."""
     return search_flat(load_catalog(spark, path), ["key_word"], "all", "no")

@@ -96,3 +96,10 @@ def test_database_list_selects_case_insensitively(cat):
     assert {r["db"] for r in df.collect()} == {"dw"}
     assert search_parented(cat, DL, "any", "no", databases="").count() == 0
     assert search_parented(cat, DL, "any", "no", databases="master").count() == 0
+
+
+def test_whole_text_finds_keywords_cut_by_fragments(cat):
+    fragment_wise = {r["object_name"] for r in search_flat(cat, DL, "any", "no").collect()}
+    whole = {(r["object_name"], r["dead"], r["lock"]) for r in search_flat(cat, DL, "any", "no", whole_text=True).collect()}
+    assert ("dbo.split_word", 1, 1) in whole
+    assert fragment_wise <= {n for n, _, _ in whole}
