@@ -46,7 +46,7 @@ def scope_databases(databases: DataFrame, dbs: str | None, layout: str = "parent
     items = [i.strip(" ") for i in dbs.replace("'", "").replace("[", "").replace("]", "").split(",")]
     wanted = [F.lower(F.lit(i)) for i in items if i]
     if not wanted:
-        return known.select("db").limit(0)
+        return known.select("db").where(F.lit(False))
     return known.where(F.lower(F.col("db")).isin(*wanted)).select("db")
 
 
@@ -54,8 +54,10 @@ def search_scope(
     databases: DataFrame, layout: str, dbs: str | None = None
 ) -> DataFrame:
     """``(db, case_sensitive)`` of the databases a report searches, broadcastable."""
-    selected = scope_databases(databases, dbs, layout)
     rules = database_rules(databases).select("db", "case_sensitive")
+    if dbs is None:
+        return bounded_broadcast(rules.where(~F.col("db").isin(*system_databases(layout))))
+    selected = scope_databases(databases, dbs, layout)
     return bounded_broadcast(rules.join(selected, "db", "left_semi"))
 
 
