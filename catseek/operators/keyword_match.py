@@ -40,17 +40,19 @@ def heavy_match(keywords: Sequence[str] | DataFrame) -> bool:
 
 
 def spread(df: DataFrame, heavy: bool = True) -> DataFrame:
-    """Spread rows over all cores when costly matching meets too few partitions.
+    """Spread rows over all cores when a scan yields too few partitions.
 
     Call it on a plain scan.  A large input already has many more partitions
     than cores, so this never moves its rows; it only lets a small input
-    made of a few large row groups be matched by every core instead of one
-    or two when the per-row work is high (see :func:`heavy_match`).
+    made of a few large row groups be matched by every core: always when the
+    per-row work is high (see :func:`heavy_match`), otherwise only when the
+    scan would keep three quarters of the cores idle.
     """
-    if not heavy:
-        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    parts = df.rdd.getNumPartitions()
+    if parts < cores and (heavy or parts * 4 <= cores):
+        return df.repartition(cores)
+    return df
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_DIMENSION) -> DataFrame:
