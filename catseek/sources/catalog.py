@@ -7,7 +7,7 @@ Object ids are unique only within one database; every id join includes ``db``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +137,6 @@ class Catalog:
     message_types: DataFrame
     contracts: DataFrame
     services: DataFrame
-    extra: dict[str, DataFrame] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -146,12 +145,8 @@ class Catalog:
     def messaging(self) -> DataFrame:
         """The three messaging name lists as one table ``(db, name, type_desc)``."""
         parts = [
-            getattr(self, attr).select("db", "name", F.lit(desc).alias("type_desc"))
-            for attr, desc in (
-                ("message_types", "SB_MESSAGE_TYPE"),
-                ("contracts", "SB_CONTRACT"),
-                ("services", "SB_SERVICE"),
-            )
+            getattr(self, table.removeprefix("cat_")).select("db", "name", F.lit(desc).alias("type_desc"))
+            for table, desc in MESSAGING_LISTS
         ]
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
