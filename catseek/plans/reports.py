@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catseek.functions.patterns import validate_keywords
+from catseek.functions.patterns import BARE_NAME_TYPES, validate_keywords
 from catseek.operators import searches as S
 from catseek.operators.matrix import (
     combine,
@@ -252,7 +252,7 @@ def search_object_names(spark: SparkSession, path: str) -> DataFrame:
     rules = search_scope(cat.databases, "parented")
     objs = drop_system_tables(qualified(cat.schemas, cat.objects))
     hits = S.object_name_hits(cat, list(DEAD_LOCK), rules)
-    shown = F.when(F.col("type").isin("D", "PK", "UQ"), F.col("name")).otherwise(F.col("object_name"))
+    shown = F.when(F.col("type").isin(*BARE_NAME_TYPES), F.col("name")).otherwise(F.col("object_name"))
     return (
         hits.join(objs, ["db", "object_id"], "inner")
         .select("db", "object_id", shown.alias("object_name"), "type", "key_word")
