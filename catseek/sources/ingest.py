@@ -72,8 +72,13 @@ def clean_owned(rows: DataFrame, objects: DataFrame, key: list[str]) -> tuple[Da
     return clean, quarantine
 
 
-def _write(clean: DataFrame, quarantine: DataFrame, run_dir: str) -> IngestResult:
-    result = IngestResult(f"{run_dir}/clean", f"{run_dir}/quarantine")
+def _write(clean: DataFrame, quarantine: DataFrame, run_dir: str, table: str) -> IngestResult:
+    """Write ``<run_dir>/<table>.parquet`` (partitioned by db) and its quarantine.
+
+    The clean table keeps the extract's file name, so the run folder can be
+    read back like an extract folder (``read_table(spark, run_dir, table)``).
+    """
+    result = IngestResult(f"{run_dir}/{table}.parquet", f"{run_dir}/quarantine/{table}")
     clean.write.partitionBy("db").parquet(result.clean_path)
     quarantine.write.parquet(result.quarantine_path)
     return result
@@ -81,23 +86,23 @@ def _write(clean: DataFrame, quarantine: DataFrame, run_dir: str) -> IngestResul
 
 def ingest_objects(cat: Catalog, run_dir: str) -> IngestResult:
     clean, quarantine = clean_objects(cat.objects, cat.databases)
-    return _write(clean, quarantine, run_dir)
+    return _write(clean, quarantine, run_dir, "cat_objects")
 
 
 def ingest_definitions(cat: Catalog, run_dir: str) -> IngestResult:
     rows = cat.definitions.select("db", "object_id", "colid", "text")
     clean, quarantine = clean_owned(rows, cat.objects, ["db", "object_id", "colid"])
-    return _write(clean, quarantine, run_dir)
+    return _write(clean, quarantine, run_dir, "cat_definitions")
 
 
 def ingest_columns(cat: Catalog, run_dir: str) -> IngestResult:
     rows = cat.columns.select("db", "object_id", "column_id", "name")
     clean, quarantine = clean_owned(rows, cat.objects, ["db", "object_id", "column_id"])
-    return _write(clean, quarantine, run_dir)
+    return _write(clean, quarantine, run_dir, "cat_columns")
 
 
 def ingest_messaging(cat: Catalog, run_dir: str) -> str:
-    path = f"{run_dir}/clean"
+    path = f"{run_dir}/messaging.parquet"
     cat.messaging().distinct().write.partitionBy("db").parquet(path)
     return path
 

@@ -53,3 +53,16 @@ def test_fragments_of_missing_objects_are_quarantined(spark):
 def test_sample_extracts_pass_the_strict_check(spark, sf001):
     for table in ("cat_objects", "cat_definitions", "cat_columns", "cat_databases"):
         assert read_table(spark, sf001, table, strict=True).columns == SCHEMAS[table].fieldNames()
+
+
+def test_ingested_run_folder_reads_like_an_extract_folder(spark, sf001):
+    from catseek.sources.catalog import load_catalog
+    from catseek.sources.ingest import ingest_objects
+
+    run = os.path.join(tempfile.mkdtemp(prefix="catseek-ingest-"), "run")
+    cat = load_catalog(spark, sf001)
+    ingest_objects(cat, run)
+    again = read_table(spark, run, "cat_objects", strict=True)
+    expected = cat.objects.join(cat.databases.select("db"), "db", "left_semi").select("db", "object_id").distinct()
+    assert again.count() == expected.count()
+    assert again.where("type like '% '").count() == 0
