@@ -9,7 +9,7 @@ first, so the aggregate and the window reuse a single shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,9 +47,22 @@ def hit_matrix(
     return own.select(*entity_cols, *[F.max(n).over(w).alias(n) for n in names])
 
 
-def name_flags(matrix: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Rename positional flags to the keywords themselves."""
-    renames = dict(zip(flag_names(keywords), keywords))
+def flag_column(keyword: str) -> Column:
+    """The flag column of a keyword, which may hold dots or back-quotes."""
+    return F.col("`" + keyword.replace("`", "``") + "`")
+
+
+def name_flags(matrix: DataFrame, keywords: Sequence[str], aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Rename positional flags to the keywords, or to the names that ``aliases`` gives them.
+
+    Raises ``ValueError`` when a flag would share its name, case ignored, with
+    another column of the report.
+    """
+    renames = {n: (aliases or {}).get(k, k) for n, k in zip(flag_names(keywords), keywords)}
+    taken = [renames.get(c, c).lower() for c in matrix.columns]
+    for name in renames.values():
+        if taken.count(name.lower()) > 1:
+            raise ValueError(f"the flag {name!r} shares its name with another column; give it an alias")
     return matrix.select(*[F.col(c).alias(renames.get(c, c)) for c in matrix.columns])
 
 

@@ -18,7 +18,7 @@ catalog folder, using the keywords ``dead`` and ``lock``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from catseek.functions.patterns import BARE_NAME_TYPES, validate_keywords
 from catseek.operators import searches as S
 from catseek.operators.matrix import (
     combine,
+    flag_column,
     flag_names,
     flat_order,
     hit_matrix,
@@ -53,6 +54,7 @@ def search_flat(
     pool_databases: bool = True,
     ordered: bool = True,
     whole_text: bool = False,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Flat keyword report.
 
@@ -63,7 +65,8 @@ def search_flat(
     one database; ``whole_text=True`` matches each object's joined fragments
     instead of each fragment alone.  Columns: ``db, object_name, type,
     type_desc`` and one ``smallint`` flag per keyword, named after it, in
-    keyword order.
+    keyword order.  A keyword that equals a report column, such as ``type``,
+    needs another name in ``aliases``.
     """
     kws = validate_keywords(keywords)
     rules = search_scope(cat.databases, "flat", databases)
@@ -72,7 +75,7 @@ def search_flat(
     m = combine(hit_matrix(hits, S.FLAT_ENTITY, kws, match), kws, combine_with)
     if ordered:
         m = m.orderBy(*flat_order(kws))
-    return name_flags(m.select(*S.FLAT_ENTITY, *flag_names(kws)), kws)
+    return name_flags(m.select(*S.FLAT_ENTITY, *flag_names(kws)), kws, aliases)
 
 
 def _parented_matrix(
@@ -100,26 +103,28 @@ def search_parented(
     databases: str | None = None,
     include_system_tables: bool = False,
     ordered: bool = True,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Parented keyword report.
 
     ``names`` is ``'no'``, ``'yes'`` or ``'only'``.  Columns: ``db,
     object_name, type, type_desc, parent_object_name, parent_type,
     parent_type_desc``, one ``smallint`` flag per keyword, then ``set``.
+    ``aliases`` names flags whose keyword equals a report column.
     """
     kws = validate_keywords(keywords)
     m = _parented_matrix(cat, kws, combine_with, names, databases, include_system_tables)
     if ordered:
         m = m.orderBy(*parented_order(kws))
     cols = [*S.PARENTED_ENTITY[:-1], *flag_names(kws), "set"]
-    return name_flags(m.select(*cols), kws)
+    return name_flags(m.select(*cols), kws, aliases)
 
 
 def rank_flat_report(report: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Rows of a flat report with their 1-based ``position`` in report order."""
     kws = validate_keywords(keywords)
     internal = report.select(
-        *S.FLAT_ENTITY, *[F.col(k).alias(n) for k, n in zip(kws, flag_names(kws))]
+        *S.FLAT_ENTITY, *[flag_column(k).alias(n) for k, n in zip(kws, flag_names(kws))]
     )
     ranked = with_position(internal, flat_order(kws))
     return name_flags(ranked, kws)
@@ -129,7 +134,7 @@ def rank_parented_report(report: DataFrame, keywords: Sequence[str]) -> DataFram
     """Rows of a parented report with their 1-based ``position`` in report order."""
     kws = validate_keywords(keywords)
     internal = report.select(
-        *S.PARENTED_ENTITY[:-1], *[F.col(k).alias(n) for k, n in zip(kws, flag_names(kws))], "set"
+        *S.PARENTED_ENTITY[:-1], *[flag_column(k).alias(n) for k, n in zip(kws, flag_names(kws))], "set"
     )
     ranked = with_position(internal, parented_order(kws))
     return name_flags(ranked, kws)

@@ -1,15 +1,11 @@
--- Clean keyword list of every valid request with flag positions.
+-- Clean keyword list of every request whose keyword set is clean, with flag positions.
 WITH s AS (
   SELECT request_id, count(*) AS n, count(key_word) AS filled, count(DISTINCT lower(key_word)) AS dist
   FROM search_keywords GROUP BY request_id
 ),
 valid AS (
   SELECT r.request_id FROM search_requests r JOIN s ON s.request_id = r.request_id
-  WHERE coalesce(r.report IN ('flat', 'parented'), false)
-    AND coalesce(r.key_word_or IN ('0', '1'), false)
-    AND coalesce(CASE WHEN r.report = 'parented' THEN r.search_in_names IN ('0', '1', '2') ELSE r.search_in_names IN ('0', '1') END, false)
-    AND (r.report <> 'parented' OR r.include_system_tables IS NULL OR r.include_system_tables IN ('0', '1'))
-    AND s.n > 0 AND s.filled = s.n AND s.dist = s.filled
+  WHERE s.n > 0 AND s.filled = s.n AND s.dist = s.filled
 )
 SELECT k.request_id, k.key_word,
        CAST(row_number() OVER (PARTITION BY k.request_id ORDER BY lower(k.key_word), k.key_word) AS INTEGER) AS position

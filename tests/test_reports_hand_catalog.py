@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from catseek.plans.reports import search_flat, search_parented
+from catseek.plans.reports import rank_flat_report, search_flat, search_parented
 from tests.fixtures import hand_catalog
 
 DL = ["dead", "lock"]
@@ -103,3 +103,16 @@ def test_whole_text_finds_keywords_cut_by_fragments(cat):
     whole = {(r["object_name"], r["dead"], r["lock"]) for r in search_flat(cat, DL, "any", "no", whole_text=True).collect()}
     assert ("dbo.split_word", 1, 1) in whole
     assert fragment_wise <= {n for n, _, _ in whole}
+
+
+def test_keyword_named_like_a_column_needs_an_alias(cat, tmp_path):
+    with pytest.raises(ValueError, match="alias"):
+        search_parented(cat, ["type"], "any", "only")
+    report = search_parented(cat, ["type", "lock"], "any", "only", aliases={"type": "has_type"})
+    report.write.parquet(f"{tmp_path}/report")
+    assert {"has_type", "lock"} < set(report.columns)
+
+
+def test_keyword_with_a_dot_can_be_ranked(cat):
+    ranked = rank_flat_report(search_flat(cat, ["dbo.", "dead"], "any", "yes"), ["dbo.", "dead"])
+    assert sorted(r["position"] for r in ranked.collect()) == list(range(1, ranked.count() + 1))
