@@ -26,7 +26,8 @@ def chunked(payload: bytes) -> bytes:
     A chunk also ends inside anything that looks like the start of a record, so
     archives can be split at record starts alone.
     """
-    cuts = {0, len(payload), *range(0, len(payload), CHUNK), *(m.start() + 2 for m in re.finditer(re.escape(BREAK + VERSION), payload))}
+    starts = re.finditer(re.escape(VERSION), payload)
+    cuts = {0, len(payload), *range(0, len(payload), CHUNK), *(m.start() + 2 for m in starts)}
     ordered = sorted(cuts)
     parts = [payload[a:b] for a, b in zip(ordered, ordered[1:], strict=False)]
     return b"".join(b"%x\r\n%s\r\n" % (len(x), x) for x in [*parts, b""])
@@ -128,7 +129,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             yield pd.DataFrame(found, columns=["record_id", "number", "total", "record_type", "refers_to", "digest", "block"])
 
     schema = "record_id string, number int, total long, record_type string, refers_to string, digest string, block binary"
-    segments = spark.read.text(folder, lineSep="\r\n\r\n" + VERSION.decode() + "\r\n").select(F.col("value").cast("binary").alias("value"))
+    segments = spark.read.text(folder, lineSep=(VERSION + BREAK).decode()).select(F.col("value").cast("binary").alias("value"))
     joined = segments.mapInPandas(parse, schema).groupBy("record_id").agg(
         F.max("total").alias("total"),
         F.sort_array(F.collect_list(F.struct("number", "record_type", "refers_to", "digest", "block"))).alias("segments"),
