@@ -28,7 +28,9 @@ BAND = 1.6
 #: Bits of the sketch that candidates are compared by.
 SKETCH_BITS = 1024
 #: Slots in which the frequencies of all shingles are counted.
-FREQUENCY_BITS = 17
+FREQUENCY_BITS = 21
+#: Sets of one block key that are paired by a join at most; larger groups are compared in tiles of TILE sets.
+SMALL_GROUP, TILE = 48, 1000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -115,32 +117,37 @@ def size_bands(size: int) -> list[int]:
     return [band, band + 1] if size * 100 // SIMILARITY > _TOPS[band] else [band]
 
 
-def block_keys(found: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """Keys of which linked sets share at least one.
+def block_keys(found: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which linked sets share at least one, each with the set's own blocks in its band.
 
     In each size band the sketch has about twice as many blocks as linked sets can
-    differ in shingles (d).  A block holds the exclusive or of its shingles.  Linked
-    sets disagree in at most d blocks, so if either fills more than d, the first
-    d + 1 blocks of both in any common order share one.  Blocks of rare shingles
-    come first, which keeps widespread passages out of the keys.  Where a set
-    fills d blocks or fewer, single shingles serve as further blocks.
+    differ in shingles.  A block holds the exclusive or of its shingles.  A set
+    disagrees with those linked to it in d blocks at most, where d follows from its
+    size.  So if either set fills more blocks than that, the first d + 1 blocks of
+    both in any common order share one.  Blocks of rare shingles come first, which
+    keeps widespread passages out of the keys.  Where a set fills d blocks or
+    fewer, single shingles serve as further blocks.  Own blocks hold a shingle that
+    is not widespread; of near copies, the one nearest to all others has fewest.
     """
     counts = frequency[(found >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
-    keys = []
+    keys, own = [], []
+
+    def add(value: np.ndarray, rarest: np.ndarray, space: int) -> None:
+        name = _mix(value + _mix(np.array([space], np.uint64)))
+        keys.append(name[np.lexsort((name, rarest))[: differences + 1]])
+        own.append(np.full(len(keys[-1]), np.count_nonzero(rarest == 0)))
+
     for band in size_bands(len(found)):
-        differences = most_differences(int(_TOPS[band]), int(_TOPS[band]))
-        blocks = 2 * differences + 1
+        top = int(_TOPS[band])
+        differences = most_differences(len(found), min(top, len(found) * 100 // SIMILARITY))
+        blocks = 2 * most_differences(top, top) + 1
         block = ((found >> np.uint64(20)) % np.uint64(blocks)).astype(np.int64)
         order = np.argsort(block, kind="stable")
         starts = np.flatnonzero(np.diff(block[order], prepend=-1))
-        value = np.bitwise_xor.reduceat(found[order], starts)
-        rarest = np.minimum.reduceat(counts[order], starts)
-        name = _mix(value + _mix(np.array([2 * band], np.uint64)))
-        keys.append(name[np.lexsort((name, rarest))[: differences + 1]])
+        add(np.bitwise_xor.reduceat(found[order], starts), np.minimum.reduceat(counts[order], starts), 2 * band)
         if len(starts) <= differences:
-            name = _mix(found + _mix(np.array([2 * band + 1], np.uint64)))
-            keys.append(name[np.lexsort((name, counts))[: differences + 1]])
-    return np.concatenate(keys)
+            add(found, counts, 2 * band + 1)
+    return np.concatenate(keys), np.concatenate(own)
 
 
 def _set_name(found: np.ndarray) -> int:
@@ -172,10 +179,10 @@ def shingle_sets(df: DataFrame) -> DataFrame:
 
 
 def shingle_frequencies(df: DataFrame) -> np.ndarray:
-    """How often shingles occur in the corpus, counted in a fixed number of slots.
+    """How often widespread shingles occur in the corpus, counted in a fixed number of slots.
 
-    The counts only order the blocks, so slots that shingles share cost time but
-    never a link.
+    A task reports the slots that it found more often than chance fills them.  The
+    counts only order the blocks, so what they miss costs time but never a link.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,40 +191,49 @@ def shingle_frequencies(df: DataFrame) -> np.ndarray:
             for first in range(0, len(batch), 500):
                 found = np.concatenate([shingles(text) for text in batch["text"].iloc[first : first + 500]])
                 total += np.bincount((found >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), minlength=len(total))
-        slots = np.flatnonzero(total)
+        usual = total.mean()
+        slots = np.flatnonzero(total > usual + 3 * np.sqrt(usual) + 1)
         yield pd.DataFrame({"slot": slots, "times": total[slots]})
 
     counted = _texts(df).mapInPandas(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toPandas()
-    table = np.zeros(1 << FREQUENCY_BITS, np.int64)
-    table[counted["slot"].to_numpy(np.int64)] = counted["times"].to_numpy(np.int64)
+    table = np.zeros(1 << FREQUENCY_BITS, np.uint32)
+    table[counted["slot"].to_numpy(np.int64)] = np.minimum(counted["times"].to_numpy(np.int64), 2**32 - 1)
     return table
 
 
 def shared_blocks(df: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """``key, set_id, leader`` for every block key that different sets have; the leader is the smallest."""
+    """``key, set_id, leader`` for every block key that different sets have; the leader has the fewest own blocks."""
     table = df.sparkSession.sparkContext.broadcast(frequency)
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
             for first in range(0, len(batch), 500):
-                keys, names = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+                keys, own, names = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
                 for text in batch["text"].iloc[first : first + 500]:
                     found = shingles(text)
                     name = _set_name(found)
                     if len(found) and name not in seen:
                         seen.add(name)
-                        keys.append(block_keys(found, table.value))
+                        for column, values in zip((keys, own), block_keys(found, table.value), strict=True):
+                            column.append(values)
                         names.append(np.full(len(keys[-1]), name))
-                yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "set_id": np.concatenate(names)})
+                columns = {"key": np.concatenate(keys).view(np.int64), "own": np.concatenate(own), "set_id": np.concatenate(names)}
+                yield pd.DataFrame(columns)
 
     same_key = Window.partitionBy("key")
     return (
         _texts(df)
-        .mapInPandas(emit, "key long, set_id long")
-        .withColumns({"leader": F.min("set_id").over(same_key), "last": F.max("set_id").over(same_key)})
-        .where("leader < last")
-        .drop("last")
+        .mapInPandas(emit, "key long, own int, set_id long")
+        .withColumns(
+            {
+                "leader": F.min(F.struct("own", "set_id")).over(same_key)["set_id"],
+                "first": F.min("set_id").over(same_key),
+                "last": F.max("set_id").over(same_key),
+            }
+        )
+        .where("first < last")
+        .select("key", "set_id", "leader")
         .distinct()
     )
 
@@ -266,15 +282,68 @@ def linked(df: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _apart(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """``key, set_id, component`` where sets of one block key are still in different components."""
+    known = connected_components(links).withColumnRenamed("node", "set_id")
+    same_key = Window.partitionBy("key")
+    component = F.coalesce("component", "set_id").alias("component")
+    return reliable_checkpoint(
+        shared.join(known, "set_id", "left")
+        .select("key", "set_id", component)
+        .withColumns({"low": F.min("component").over(same_key), "high": F.max("component").over(same_key)})
+        .where("low < high")
+        .drop("low", "high")
+    )
+
+
+def _close_pairs(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets in different components that share a block key and may link.
+
+    Sets of small groups are joined.  A large group is cut into tiles, and each two
+    tiles meet in a task that compares their sketches and returns only pairs that
+    are near enough, so neither memory nor output grows with the group.
+    """
+    sized = apart.withColumn("members", F.count("*").over(Window.partitionBy("key")))
+    small = sized.where(F.col("members") <= SMALL_GROUP)
+    joined = (
+        small.select("key", F.col("set_id").alias("a"), F.col("component").alias("component_a"))
+        .join(small.select("key", F.col("set_id").alias("b"), F.col("component").alias("component_b")), "key")
+        .where("component_a < component_b")
+        .select("a", "b")
+    )
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        low, high = (group[group["tile"] == group[end].iloc[0]] for end in ("low", "high"))
+        sketches = np.frombuffer(b"".join(high["sketch"]), np.uint64).reshape(len(high), -1)
+        names, components, sizes = (high[c].to_numpy() for c in ("set_id", "component", "n_shingles"))
+        found = [np.empty((0, 2), np.int64)]
+        for row in low.itertuples(index=False):
+            differences = np.bitwise_count(sketches ^ np.frombuffer(row.sketch, np.uint64)).sum(axis=1)
+            most = (sizes + row.n_shingles) * (100 - SIMILARITY) / (100 + SIMILARITY)
+            near = names[(differences <= most) & (components != row.component)]
+            found.append(np.column_stack([np.minimum(near, row.set_id), np.maximum(near, row.set_id)]))
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    tiles = F.ceil(F.col("members") / TILE).cast("int")
+    other = F.explode(F.sequence(F.lit(0), tiles - 1))
+    tiled = (
+        sized.where(F.col("members") > SMALL_GROUP)
+        .join(sets.select("set_id", "n_shingles", "sketch"), "set_id")
+        .withColumn("tile", F.pmod(F.xxhash64("set_id"), tiles).cast("int"))
+        .withColumn("other", other)
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    )
+    return joined.union(tiled.groupBy("key", "low", "high").applyInPandas(compare, "a long, b long")).distinct()
+
+
 def near_duplicate_groups(df: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to.  Equal shingle
-    sets are handled as one.  Among the sets that share a block key, all are
-    compared with the smallest one first; those that links have joined by then
-    need no further comparison, and all others are compared with each other.  So
-    a large group of copies costs as many comparisons as it has members, and no
-    link between groups is lost.  Documents without words link with nothing.
+    sets are handled as one.  Sets that share a block key are first compared with
+    the most central of them, and what links have not joined then with each other.
+    So a large group of copies costs comparisons in proportion to its members, and
+    no link between groups is lost.  Documents without words link with nothing.
     """
     described = reliable_checkpoint(shingle_sets(df))
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(
@@ -283,23 +352,7 @@ def near_duplicate_groups(df: DataFrame) -> DataFrame:
     shared = reliable_checkpoint(shared_blocks(df, shingle_frequencies(df)))
     with_leader = shared.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
     links = reliable_checkpoint(linked(df, sets, with_leader))
-
-    joined = shared.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "key", "set_id", "leader", F.coalesce("component", "set_id").alias("component")
-    )
-    same_key = Window.partitionBy("key")
-    apart = reliable_checkpoint(
-        joined.withColumns({"low": F.min("component").over(same_key), "high": F.max("component").over(same_key)})
-        .where("low < high and set_id != leader")
-        .select("key", "set_id", "component")
-    )
-    across = (
-        apart.toDF("key", "a", "component_a")
-        .join(apart.toDF("key", "b", "component_b"), "key")
-        .where("component_a < component_b")
-        .select("a", "b")
-        .distinct()
-    )
+    across = _close_pairs(_apart(shared, links), sets)
     components = connected_components(links.union(linked(df, sets, across)))
 
     grouped = described.drop("sketch").join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
