@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -20,28 +21,58 @@ END_ID = 1
 #: Pieces that one task packs on average; more pieces make more tasks.
 PIECES_PER_TASK = 50_000
 #: Words whose ids a Python worker remembers at most.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 
 class WordTokenizer:
     """Token ids of whole texts from the ids of their words.
 
-    The vocabulary splits texts at white space before anything else, so a word
-    has the same ids wherever it stands, and each is encoded only once.
+    The vocabulary splits texts at white space and between letters and
+    punctuation before anything else.  So a word has the same ids wherever it
+    stands, and each run of letters is encoded only once.
     """
 
     def __init__(self, file: str):
         self._tokenizer = Tokenizer.from_file(file)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._ids: dict[str, bytes] = {}
 
+    def _encode_each(self, texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.array(found.ids, "<u4") for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters alone, many in one text, and cut the ids where words end.
+
+        A few letters, such as a capital I with a dot, are normalised to more than
+        letters and end a word early; a text with one of them is encoded word by word.
+        """
+        texts = [words[first : first + 1000] for first in range(0, len(words), 1000)]
+        for part, ids in zip(texts, self._encode_each([" ".join(part) for part in texts]), strict=True):
+            ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
+            if len(ends) == len(part):
+                raw, cuts = ids.tobytes(), [0, *ends.tolist()]
+                self._ids.update(zip(part, map(raw.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+            else:
+                self._ids.update(zip(part, (x.tobytes() for x in self._encode_each(part)), strict=True))
+
+    def _learn(self, words: set[str]) -> None:
+        letters = set(filter(str.isalpha, words))
+        stems = {word: word.rstrip(punctuation) for word in words - letters}
+        split = {word: stem for word, stem in stems.items() if stem.isalpha()}
+        self._learn_letters(list(letters.union(set(split.values()).difference(self._ids))))
+        others = {word if word not in split else word[len(split[word]) :] for word in stems}.difference(self._ids)
+        self._ids.update(zip(others, (x.tobytes() for x in self._encode_each(list(others))), strict=True))
+        for word, stem in split.items():
+            self._ids[word] = self._ids[stem] + self._ids[word[len(stem) :]]
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._ids) > KNOWN_WORDS:
             self._ids.clear()
-        new = list(set().union(*split).difference(self._ids))
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._ids[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn(set().union(*split).difference(self._ids))
         for words in split:
             yield b"".join(map(self._ids.__getitem__, words))
 
@@ -60,6 +91,7 @@ def tokenize(df: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LENGTH)
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = _LOADED.setdefault(tokenizer_file, WordTokenizer(tokenizer_file))
         for batch in batches:
             for first in range(0, len(batch), 256):
