@@ -125,12 +125,12 @@ def hit_keywords(
 def pattern_columns(key_word: Column) -> list[Column]:
     """Columns that let a keyword held in a table be matched row by row.
 
-    Keywords without wildcards are matched with ``contains``; only the others
-    need a LIKE pattern, which Spark compiles per row when it is not a literal.
+    Only keywords with wildcards need a LIKE pattern, which Spark compiles per row
+    when it is not a literal.  The empty keyword is in every value and counts as one.
     """
     escaped = F.concat(F.lit("%"), F.replace(key_word, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
     return [
-        key_word.rlike("[%_]").alias("_wild"),
+        (key_word.rlike("[%_]") | (key_word == "")).alias("_wild"),
         escaped.alias("_pat"),
         F.lower(escaped).alias("_pat_low"),
         F.lower(key_word).alias("_kw_low"),

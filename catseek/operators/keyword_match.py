@@ -5,10 +5,10 @@ Two forms:
 * a keyword *list* (Python strings) is evaluated in one projection: the value
   is lower-cased once, every keyword is tested against it, and the keywords
   that hit are exploded into rows - one scan whatever the number of keywords;
-* a keyword *table* (a DataFrame with ``key_word``) is matched with a
-  broadcast theta join.  The broadcast side is counted first; a table larger
-  than the bound is split into hash chunks that each fit, and the chunk joins
-  are unioned, so the result stays exact at any size.
+* a keyword *table* (a DataFrame with ``key_word``) is sent to every task as one
+  multi-pattern matcher, which finds all plain keywords in one pass over each
+  value.  Only keywords with wildcards are tested one by one.  The distinct
+  keywords must fit in memory; they are what people have typed.
 
 Both return the key columns plus ``key_word``, one row per input row and
 keyword that hits (callers reduce to the ids they need before any shuffle).
@@ -16,45 +16,21 @@ keyword that hits (callers reduce to the ids they need before any shuffle).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import ahocorasick
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catseek.functions.patterns import hit_keywords, pattern_columns, table_keyword_test
 from catseek.session import reliable_checkpoint
 
-# Upper bound on rows of a keyword table broadcast in one piece.
-MAX_BROADCAST_KEYWORDS = 20_000
 # Upper bound on rows of a dimension table (databases, scopes) broadcast to joins.
 MAX_BROADCAST_DIMENSION = 100_000
 
 
-# Keyword lists at least this long make matching costly enough to spread text.
-HEAVY_LIST = 5
-
-
-def heavy_match(keywords: Sequence[str] | DataFrame) -> bool:
-    """Is matching these keywords costly per row (a table, or a long list)?"""
-    return isinstance(keywords, DataFrame) or len(keywords) >= HEAVY_LIST
-
-
-def spread(df: DataFrame, heavy: bool = True) -> DataFrame:
-    """Spread rows over all cores when a scan yields too few partitions.
-
-    Call it on a plain scan.  A large input already has many more partitions
-    than cores, so this never moves its rows; it only lets a small input
-    made of a few large row groups be matched by every core: always when the
-    per-row work is high (see :func:`heavy_match`), otherwise only when the
-    scan would keep three quarters of the cores idle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    if parts < cores and (heavy or parts * 4 <= cores):
-        return df.repartition(cores)
-    return df
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_DIMENSION) -> DataFrame:
     """Broadcast ``df`` if it holds at most ``max_rows`` rows, else leave it to the planner."""
     n = df.limit(max_rows + 1).count()
@@ -85,22 +61,40 @@ def prepare_keywords(keywords: DataFrame) -> DataFrame:
     The table is small; materialising it once keeps sizing and broadcasting
     it from recomputing the plan that produced it.
     """
-    kw = keywords.select("key_word").where(F.col("key_word").isNotNull())
+    kw = keywords.select("key_word").where(F.col("key_word").isNotNull()).distinct()
     return reliable_checkpoint(kw.select("key_word", *pattern_columns(F.col("key_word"))))
 
 
-def _chunks(keywords: DataFrame, max_rows: int) -> list[DataFrame]:
-    """Split a keyword table into pieces of at most ``max_rows`` rows each."""
-    n = keywords.count()
-    if n <= max_rows:
-        return [keywords]
-    pieces = -(-2 * n // max_rows)
-    while True:
-        tagged = keywords.withColumn("_chunk", F.pmod(F.xxhash64("key_word"), F.lit(pieces)))
-        largest = tagged.groupBy("_chunk").count().agg(F.max("count")).first()[0]
-        if largest <= max_rows:
-            return [tagged.where(F.col("_chunk") == i).drop("_chunk") for i in range(pieces)]
-        pieces *= 2
+def _automaton(words: pd.Series, key_words: pd.Series) -> ahocorasick.Automaton:
+    """A matcher that gives, for each word found in a text, the keywords it stands for."""
+    found = ahocorasick.Automaton()
+    for word, group in key_words.groupby(words):
+        found.add_word(word, tuple(group))
+    found.make_automaton()
+    return found
+
+
+def plain_keyword_hits(plain: pd.DataFrame, spark: SparkSession) -> Callable[..., Column]:
+    """A function of value, lowered value and case rule: the plain keywords that the value contains.
+
+    All keywords are found in one pass over each value, whatever their number.
+    """
+    table = spark.sparkContext.broadcast(plain)
+
+    @F.pandas_udf("array<string>")
+    def find(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        exact = _automaton(table.value["key_word"], table.value["key_word"])
+        lowered = _automaton(table.value["_kw_low"], table.value["key_word"])
+        for raw, low, sensitive in batches:
+            yield pd.Series(
+                [
+                    list({k for _, words in (exact.iter(r) if s else lowered.iter(w)) for k in words})
+                    for r, w, s in zip(raw, low, sensitive, strict=True)
+                ],
+                dtype=object,
+            )
+
+    return find
 
 
 def table_hits(
@@ -111,28 +105,30 @@ def table_hits(
     case_col: str | None = None,
     *,
     text: bool,
-    max_broadcast: int = MAX_BROADCAST_KEYWORDS,
 ) -> DataFrame:
     """Rows ``keys + key_word`` for every keyword of a table the value contains.
 
-    ``keywords`` needs a ``key_word`` column; it should hold distinct values.
-    Pass the result of :func:`prepare_keywords` when one keyword table is
-    matched against several sources.
+    ``keywords`` needs a ``key_word`` column.  Pass the result of
+    :func:`prepare_keywords` when one keyword table is matched against several
+    sources.  Keywords without wildcards are found together in one pass; each of
+    the others is a pattern of its own, tested by a join.
     """
     kw = keywords if "_pat" in keywords.columns else prepare_keywords(keywords)
-    extra = [case_col] if case_col else []
-    low = df.select(*keys, *([value] if value not in keys else []), *extra, F.lower(F.col(value)).alias("_low"))
-    cond: Column = table_keyword_test(
-        F.col(value), F.col("_low"), F.col(case_col) if case_col else None, text=text
+    case = F.coalesce(F.col(case_col), F.lit(False)) if case_col else F.lit(False)
+    low = df.where(F.col(value).isNotNull()).select(
+        *keys, F.col(value).alias("_raw"), F.lower(F.col(value)).alias("_low"), case.alias("_case")
     )
-    parts = [
-        low.join(F.broadcast(piece), cond, "inner").select(*keys, "key_word")
-        for piece in _chunks(kw, max_broadcast)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = []
+    plain = kw.where("not _wild").select("key_word", "_kw_low").toPandas()
+    if len(plain):
+        find = plain_keyword_hits(plain, df.sparkSession)
+        found = find(F.col("_low" if text else "_raw"), F.col("_low"), F.col("_case"))
+        parts.append(low.select(*keys, F.explode(found).alias("key_word")))
+    wild = kw.where("_wild")
+    if not parts or not wild.isEmpty():
+        test = table_keyword_test(F.col("_raw"), F.col("_low"), F.col("_case"), text=text)
+        parts.append(low.join(bounded_broadcast(wild), test, "inner").select(*keys, "key_word"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def keyword_hits(

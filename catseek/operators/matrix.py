@@ -2,14 +2,16 @@
 
 One aggregate replaces a self-join per keyword: hits are grouped once by
 entity, with one ``max(when(key_word = k, 1))`` per keyword.  Flags are then
-shared across the *match key* (the entities that count as one for the
-keyword test) with a window.  The hits are repartitioned by the match key
-first, so the aggregate and the window reuse a single shuffle.
+aggregated by the *match key* (the entities that count as one for the keyword
+test) and joined back.  Both steps aggregate before they shuffle, and the join
+can split a key that most entities share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,9 +44,18 @@ def hit_matrix(
     flags = [F.max(F.when(F.col("key_word") == F.lit(k), one)).alias(n) for k, n in zip(keywords, names)]
     if set(match) == set(entity_cols):
         return hits.groupBy(*entity_cols).agg(*flags)
-    own = hits.repartition(*match).groupBy(*entity_cols).agg(*flags)
-    w = Window.partitionBy(*match)
-    return own.select(*entity_cols, *[F.max(n).over(w).alias(n) for n in names])
+    own = hits.groupBy(*entity_cols).agg(*flags)
+    return join_match_key(own, own.groupBy(*match).agg(*[F.max(n).alias(f"_pooled{n}") for n in names]), match).select(
+        # The own flag is never 1 without the pooled one; reading it lets both sides share the entity shuffle.
+        *entity_cols, *[F.coalesce(n, f"_pooled{n}").alias(n) for n in names]
+    )
+
+
+def join_match_key(entities: DataFrame, pooled: DataFrame, match: Sequence[str]) -> DataFrame:
+    """Attach to every entity what its match key holds; NULL keys equal one another."""
+    renamed = pooled.withColumnsRenamed({c: f"_key_{c}" for c in match})
+    same = [entities[c].eqNullSafe(renamed[f"_key_{c}"]) for c in match]
+    return entities.join(renamed, reduce(and_, same)).drop(*[f"_key_{c}" for c in match])
 
 
 def flag_column(keyword: str) -> Column:

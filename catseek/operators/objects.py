@@ -56,7 +56,7 @@ def parent_names(schemas: DataFrame, objects: DataFrame) -> DataFrame:
             "parent_type",
             "parent_type_desc",
         )
-        .dropDuplicates(["db", "parent_object_id"])
+        .distinct()
     )
 
 

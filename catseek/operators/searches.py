@@ -20,6 +20,7 @@ Layouts:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ from catseek.functions.patterns import (
     SET_OBJECT_NAME,
 )
 from catseek.operators.definitions import assemble
-from catseek.operators.keyword_match import heavy_match, keyword_hits, spread
-from catseek.operators.objects import drop_system_tables, parented, qualified
+from catseek.operators.keyword_match import keyword_hits
+from catseek.operators.objects import drop_system_tables, qualified, with_parents
 from catseek.operators.scope import with_rules
 from catseek.sources.catalog import Catalog
 
@@ -53,7 +54,6 @@ def fragment_hits(cat: Catalog, keywords: Keywords, rules: DataFrame, how: str =
     databases, ``'left'`` searches all and treats unknown ones as insensitive.
     """
     defs = cat.definitions.where(F.col("text").isNotNull()).select("db", "object_id", "colid", "text")
-    defs = spread(defs, heavy_match(keywords))
     defs = with_rules(defs, rules, how)
     return keyword_hits(defs, ["db", "object_id", "colid"], "text", keywords, "case_sensitive", text=True)
 
@@ -71,7 +71,6 @@ def definition_hits(
         defs = assemble(cat.definitions, skip_null=True).select("db", "object_id", "text")
     else:
         defs = cat.definitions.where(F.col("text").isNotNull()).select("db", "object_id", "text")
-    defs = spread(defs, heavy_match(keywords))
     defs = with_rules(defs, rules, how)
     hits = keyword_hits(defs, ["db", "object_id"], "text", keywords, "case_sensitive", text=True)
     return hits.distinct()
@@ -79,13 +78,13 @@ def definition_hits(
 
 def object_name_hits(cat: Catalog, keywords: Keywords, rules: DataFrame) -> DataFrame:
     """``(db, object_id, key_word)`` for objects whose bare name hits (repeats kept)."""
-    o = with_rules(spread(cat.objects.select("db", "object_id", "name"), heavy_match(keywords)), rules, "inner")
+    o = with_rules(cat.objects.select("db", "object_id", "name"), rules, "inner")
     return keyword_hits(o, ["db", "object_id"], "name", keywords, "case_sensitive", text=False)
 
 
 def column_name_hits(cat: Catalog, keywords: Keywords, rules: DataFrame) -> DataFrame:
     """``(db, object_id, column_name, key_word)`` for columns whose name hits."""
-    columns = spread(cat.columns.select("db", "object_id", F.col("name").alias("column_name")), heavy_match(keywords))
+    columns = cat.columns.select("db", "object_id", F.col("name").alias("column_name"))
     c = with_rules(columns, rules, "inner")
     return keyword_hits(
         c, ["db", "object_id", "column_name"], "column_name", keywords, "case_sensitive", text=False
@@ -103,54 +102,33 @@ def messaging_hits(cat: Catalog, keywords: Keywords, rules: DataFrame) -> DataFr
 # ---------------------------------------------------------------- parented layout
 
 
-def _no_system(df: DataFrame, include_system_tables: bool, type_col: str = "type") -> DataFrame:
-    return df if include_system_tables else drop_system_tables(df, type_col)
-
-
-def parented_definition_hits(
-    cat: Catalog, keywords: Keywords, rules: DataFrame, include_system_tables: bool = False
+def parented_catalog_hits(
+    cat: Catalog, keywords: Keywords, rules: DataFrame, sets: Sequence[int], include_system_tables: bool = False
 ) -> DataFrame:
-    """Set 1: objects whose definition text hits, with parents."""
-    objs = _no_system(parented(cat.schemas, cat.objects), include_system_tables)
-    hits = definition_hits(cat, keywords, rules)
-    return hits.join(objs, ["db", "object_id"], "inner").select(
-        *FLAT_ENTITY, *PARENT_COLUMNS, F.lit(SET_DEFINITION).cast(ByteType()).alias("set"), "key_word"
-    )
+    """Hits of sets 1 to 3 with parents: definition texts, object names and column names.
 
-
-def parented_object_name_hits(
-    cat: Catalog, keywords: Keywords, rules: DataFrame, include_system_tables: bool = False
-) -> DataFrame:
-    """Set 2: objects whose own name hits; D, PK and UQ shown without schema."""
-    objs = _no_system(parented(cat.schemas, cat.objects), include_system_tables)
-    hits = object_name_hits(cat, keywords, rules)
-    shown = F.when(F.col("type").isin(*BARE_NAME_TYPES), F.col("name")).otherwise(F.col("object_name"))
-    return hits.join(objs, ["db", "object_id"], "inner").select(
-        "db",
-        shown.alias("object_name"),
-        "type",
-        "type_desc",
-        *PARENT_COLUMNS,
-        F.lit(SET_OBJECT_NAME).cast(ByteType()).alias("set"),
-        "key_word",
-    )
-
-
-def parented_column_hits(
-    cat: Catalog, keywords: Keywords, rules: DataFrame, include_system_tables: bool = False
-) -> DataFrame:
-    """Set 3: columns whose name hits, shown bare with the owning object as parent."""
-    owners = _no_system(qualified(cat.schemas, cat.objects), include_system_tables)
-    hits = column_name_hits(cat, keywords, rules)
-    return hits.join(owners, ["db", "object_id"], "inner").select(
+    The hits of all sets meet the objects in one join, and parents are looked up
+    for the hits alone.  D, PK and UQ found by name are shown without schema; a
+    column is shown bare, with the object that owns it as parent.
+    """
+    searches = {SET_DEFINITION: definition_hits, SET_OBJECT_NAME: object_name_hits, SET_COLUMN_NAME: column_name_hits}
+    parts = [searches[s](cat, keywords, rules).withColumn("set", F.lit(s).cast(ByteType())) for s in sets]
+    hits = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    if SET_COLUMN_NAME not in sets:
+        hits = hits.withColumn("column_name", F.lit(None).cast(StringType()))
+    owners = qualified(cat.schemas, cat.objects)
+    found = hits.join(owners if include_system_tables else drop_system_tables(owners), ["db", "object_id"], "inner")
+    column = F.col("set") == SET_COLUMN_NAME
+    bare = (F.col("set") == SET_OBJECT_NAME) & F.col("type").isin(*BARE_NAME_TYPES)
+    return with_parents(found, cat.schemas, cat.objects).select(
         "db",
-        F.col("column_name").alias("object_name"),
-        F.lit("C").alias("type"),
-        F.lit("COLUMN").alias("type_desc"),
-        F.col("object_name").alias("parent_object_name"),
-        F.col("type").alias("parent_type"),
-        F.col("type_desc").alias("parent_type_desc"),
-        F.lit(SET_COLUMN_NAME).cast(ByteType()).alias("set"),
+        F.when(column, F.col("column_name")).when(bare, F.col("name")).otherwise(F.col("object_name")).alias("object_name"),
+        F.when(column, "C").otherwise(F.col("type")).alias("type"),
+        F.when(column, "COLUMN").otherwise(F.col("type_desc")).alias("type_desc"),
+        F.when(column, F.col("object_name")).otherwise(F.col("parent_object_name")).alias("parent_object_name"),
+        F.when(column, F.col("type")).otherwise(F.col("parent_type")).alias("parent_type"),
+        F.when(column, F.col("type_desc")).otherwise(F.col("parent_type_desc")).alias("parent_type_desc"),
+        "set",
         "key_word",
     )
 
@@ -183,19 +161,12 @@ def collect_parented_hits(
     ``names='no'`` searches definitions only, ``'yes'`` definitions and all
     names, ``'only'`` names only.
     """
-    parts = []
-    if names in ("no", "yes"):
-        parts.append(parented_definition_hits(cat, keywords, rules, include_system_tables))
-    if names in ("yes", "only"):
-        parts.append(parented_object_name_hits(cat, keywords, rules, include_system_tables))
-        parts.append(parented_column_hits(cat, keywords, rules, include_system_tables))
-        parts.append(parented_messaging_hits(cat, keywords, rules))
-    if not parts:
+    names_sets = (SET_OBJECT_NAME, SET_COLUMN_NAME)
+    sets = {"no": (SET_DEFINITION,), "yes": (SET_DEFINITION, *names_sets), "only": names_sets}
+    if names not in sets:
         raise ValueError(f"names must be 'no', 'yes' or 'only', not {names!r}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    hits = parented_catalog_hits(cat, keywords, rules, sets[names], include_system_tables)
+    return hits if names == "no" else hits.unionByName(parented_messaging_hits(cat, keywords, rules))
 
 
 # ---------------------------------------------------------------- flat layout

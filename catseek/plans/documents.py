@@ -3,9 +3,8 @@
 The same matching operators as for definition text, with no database case
 rule: text and keyword are both lower-cased.  Each document's text is
 lower-cased once and tested against all keywords in one projection, so the
-corpus is scanned once; ``doc_id`` is unique in the corpus, so no aggregation
-is needed.  Only costly matching (a keyword table or a long list) over a
-corpus stored in fewer partitions than there are cores spreads it first.
+corpus is scanned once and never shuffled; ``doc_id`` is unique in the corpus,
+so no aggregation is needed.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, ShortType
 
 from catseek.functions.patterns import keyword_test, validate_keywords
-from catseek.operators.keyword_match import heavy_match, spread, table_hits
+from catseek.operators.keyword_match import table_hits
 from catseek.operators.matrix import combine, flag_names, name_flags, score
 from catseek.sources.catalog import table_path
 
@@ -38,7 +37,7 @@ def requested_keywords(spark: SparkSession, path: str) -> DataFrame:
 
 def document_flags(docs: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """``doc_id`` plus one positional 1-or-NULL flag per keyword, every document."""
-    texts = spread(docs.where(F.col("text").isNotNull()), heavy_match(keywords))
+    texts = docs.where(F.col("text").isNotNull())
     low = texts.select("doc_id", F.lower(F.col("text")).alias("_low"))
     one = F.lit(1).cast(ShortType())
     return low.select(
@@ -80,7 +79,7 @@ def match_score(spark: SparkSession, path: str) -> DataFrame:
 
 def document_keyword_hits(docs: DataFrame, keywords: DataFrame) -> DataFrame:
     """``(doc_id, key_word)`` for every document and keyword of a table it contains."""
-    texts = spread(docs.where(F.col("text").isNotNull()))
+    texts = docs.where(F.col("text").isNotNull())
     return table_hits(texts, ["doc_id"], "text", keywords, None, text=True)
 
 

@@ -74,11 +74,16 @@ def catalog_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def catalog_repeated_rows(spark: SparkSession, path: str) -> DataFrame:
-    """For each raw table: total rows and rows that exactly repeat another."""
+    """For each raw table: total rows and rows that exactly repeat another.
+
+    Columns outside the key are compared by a digest, so long texts stay out of the shuffle.
+    """
     parts = []
     for table, keys in ROW_KEYS.items():
         df = read_table(spark, path, table)
-        copies = df.groupBy(*(keys or df.columns)).agg(F.count(F.lit(1)).alias("_copies"))
+        others = [c for c in df.columns if keys and c not in keys]
+        digest = [F.sha2(F.to_json(F.struct(*others), {"ignoreNullFields": "false"}), 256).alias("_rest")] if others else []
+        copies = df.groupBy(*(keys or df.columns), *digest).agg(F.count(F.lit(1)).alias("_copies"))
         parts.append(
             copies.agg(
                 F.coalesce(F.sum("_copies"), F.lit(0)).cast(LongType()).alias("total_rows"),

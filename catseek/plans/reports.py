@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catseek.functions.patterns import BARE_NAME_TYPES, validate_keywords
+from catseek.functions.patterns import BARE_NAME_TYPES, SET_COLUMN_NAME, validate_keywords
 from catseek.operators import searches as S
 from catseek.operators.matrix import (
     combine,
@@ -277,7 +277,7 @@ def search_columns_parented(spark: SparkSession, path: str) -> DataFrame:
     cat = load_catalog(spark, path)
     rules = search_scope(cat.databases, "parented")
     return (
-        S.parented_column_hits(cat, list(DEAD_LOCK), rules)
+        S.parented_catalog_hits(cat, list(DEAD_LOCK), rules, [SET_COLUMN_NAME])
         .select("db", "object_name", *S.PARENT_COLUMNS, "key_word")
         .distinct()
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catseek.functions.patterns import validate_keywords
 from catseek.operators.keyword_match import list_hits, table_hits
+from catseek.operators.matrix import hit_matrix
 from catseek.operators.scope import list_items
 
 
@@ -63,3 +64,19 @@ def test_list_items(spark):
 
 def test_validate_keywords_orders_by_lowered_keyword():
     assert validate_keywords(["lock", "Dead", "b"]) == ["b", "Dead", "lock"]
+
+
+def test_large_keyword_table_equals_test_of_each_keyword(spark):
+    texts = [f"row {i} calls w{i * 7}x and NoLock" for i in range(40)] + ["", None]
+    keywords = [f"w{i}x" for i in range(25_000)] + ["lock", "Lock", "w1", "call_ w", "", "a\\"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, v string")
+    found = table_hits(docs, ["id"], "v", spark.createDataFrame([(k,) for k in keywords * 2], "key_word string"), text=True)
+    plain = {(i, k) for i, t in enumerate(texts) if t is not None for k in keywords if k.lower() in t.lower()}
+    wild = {(i, "call_ w") for i in range(40)}
+    assert sorted(map(tuple, found.collect())) == sorted(plain | wild)
+
+
+def test_flags_pool_over_a_name_that_thousands_of_databases_share(spark):
+    hits = spark.range(5000).selectExpr("concat('db', id) db", "if(id % 50 = 0, null, 'dbo.Log') object_name", "if(id = 7 or id = 50, 'lock', 'dead') key_word")
+    rows = hit_matrix(hits, ["db", "object_name"], ["dead", "lock"], ["object_name"]).collect()
+    assert len(rows) == 5000 and all(r["_flag0"] == r["_flag1"] == 1 for r in rows)

@@ -17,7 +17,9 @@ def plan_of(df) -> str:
 def test_definitions_scanned_once_for_any_keyword_count(spark, sf001):
     cat = load_catalog(spark, sf001)
     for keywords in (MANY[:2], MANY):
-        plan = plan_of(search_flat(cat, keywords, "any", "no"))
+        report = search_flat(cat, keywords, "any", "no")
+        report.collect()
+        plan = plan_of(report).split("== Initial Plan ==")[0]  # what ran, with repeated stages reused
         assert len(re.findall(r"FileScan parquet[^\n]*cat_definitions", plan)) == 1
 
 
