@@ -2,9 +2,9 @@
 
 These jobs measure what a search runs over (object and column counts, repeats,
 broken references, the longest bodies, hidden text, name collisions) and how
-keywords spread over it.  Rows that are equal in a table's key are exact
-copies of one another in the extracts, so distinct rows are counted on the key
-columns alone: definition text never enters a shuffle.
+keywords spread over it.  The inventory counts distinct rows on the key columns
+alone, and repeats are compared by a digest of the other columns, so definition
+text never enters a shuffle.
 """
 
 from __future__ import annotations
@@ -28,8 +28,7 @@ from catseek.sources.catalog import Catalog, load_catalog, read_table, trim_type
 # Locking table hints counted by the hint-usage job.
 TABLE_HINTS = ("nolock", "rowlock", "updlock", "holdlock", "readpast", "tablockx")
 
-# Columns that identify a row of each extract: rows equal on them are exact
-# copies, so distinct rows are counted on these columns (None: all columns).
+# Columns that identify a row of each extract (None: all columns).
 ROW_KEYS: dict[str, list[str] | None] = {
     "cat_databases": None,
     "cat_schemas": None,
