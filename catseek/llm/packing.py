@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from catseek.llm.text import read_documents
+from catseek.llm.text import broadcast_if_small, read_documents
 from catseek.session import reliable_checkpoint
 
 SEQUENCE_LENGTH = 4096
@@ -146,29 +146,35 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     """Place pieces into sequences: adds ``sequence_id`` and ``offset`` to a table with ``length``.
 
     Pieces are dealt at random to tasks of bounded size, each of which fills
-    sequences of its own, longest pieces first.  The table is materialised, so a
-    lost task deals and packs the same rows again.  Lengths are 1 to ``capacity``.
+    sequences of its own, longest pieces first.  Tasks get lengths alone; their
+    places are joined to the pieces by a number that each piece has for itself,
+    as documents may be repeated.  Pieces and places are materialised, so a lost
+    task finds the same rows again.  Lengths are 1 to ``capacity``.
     """
-    pieces = reliable_checkpoint(pieces)
+    pieces = reliable_checkpoint(pieces.withColumn("number", F.monotonically_increasing_id()))
     tasks = pieces.count() // PIECES_PER_TASK + 1
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("length", ascending=False, kind="stable")
         sequence, offset = pack_lengths(group["length"].to_numpy(), capacity)
-        return group.assign(sequence_id=group["task"].to_numpy(np.int64) * 2**32 + sequence, offset=offset).drop(columns="task")
+        sequence_id = group["task"].to_numpy(np.int64) * 2**32 + sequence
+        return pd.DataFrame({"number": group["number"].to_numpy(), "sequence_id": sequence_id, "offset": offset})
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("task", F.floor(F.rand(0) * tasks))
-    return dealt.groupBy("task").applyInPandas(pack, f"{schema}, sequence_id long, offset long")
+    dealt = pieces.select("number", "length", F.floor(F.rand(0) * tasks).alias("task"))
+    places = reliable_checkpoint(dealt.groupBy("task").applyInPandas(pack, "number long, sequence_id long, offset long"))
+    return pieces.join(broadcast_if_small(places), "number").drop("number")
 
 
 def pack_documents(df: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Tokenise and pack documents: where each piece of each document lies in the training sequences."""
-    pieces = tokenize(df, tokenizer_file).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces)
+    """Tokenise and pack documents: the ids of each piece and where they lie in the training sequences."""
+    return pack_pieces(tokenize(df, tokenizer_file))
 
 
 def packed_documents(spark: SparkSession, path: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents of a corpus; the vocabulary's folder defaults to ``TOKENIZER_DIR``."""
+    """Pack all documents of a corpus and give a checksum of each piece's ids.
+
+    The vocabulary's folder defaults to ``TOKENIZER_DIR``.
+    """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_documents(read_documents(spark, path), os.path.join(folder, "word_bpe_49k.json"))
+    packed = pack_documents(read_documents(spark, path), os.path.join(folder, "word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
