@@ -40,10 +40,36 @@ HEX_ALPHABETS = ("0123456789", "abcdef")
 #: Titles that announce a person's name.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora")
 _TITLE = rf"(?:{'|'.join(TITLES)})\b\.? "
+#: First digits of card numbers and how many digits the numbers have: Visa, American Express, Mastercard,
+#: Diners Club, JCB, Mir, RuPay, Troy, and Maestro with Discover and UnionPay.
+CARD_ISSUERS = (
+    ("4", (13, 16, 19)),
+    ("3[47]", (15,)),
+    (r"5[1-5]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720", (16,)),
+    ("30[0-5]|3[689]", range(14, 20)),
+    ("352[89]|35[3-8]", range(16, 20)),
+    ("220[0-4]", range(16, 20)),
+    ("8[12]|9792", (16,)),
+    ("5[06-9]|6", range(12, 20)),
+)
+#: How card numbers are written in groups, by their length; all may be written without.
+CARD_GROUPS = {13: (4, 3, 3, 3), 14: (4, 6, 4), 15: (4, 6, 5), 16: (4, 4, 4, 4)} | {n: (4, 4, 4, 4, n - 16) for n in (17, 18, 19)}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _ASSIGNED = r"""(?i:password|passwd|pwd|secret|token|api_key|apikey)[\"']?[ ]{0,2}[=:][ ]{0,2}[\"']?"""
 
 
+def _cards(length: int) -> str:
+    """Pattern of all card numbers with ``length`` digits, valid or not."""
+    groups = CARD_GROUPS.get(length, (length,))
+    forms = {separator.join(rf"\d{{{n}}}" for n in groups): None for separator in ("", " ", "-")}
+    issuers = "|".join(first for first, lengths in CARD_ISSUERS if length in lengths)
+    return rf"(?={issuers})(?:{'|'.join(forms)})(?![\w-])"
+
+
+#: Longest first, as a longer number may begin like a shorter one.
+CARDS = tuple(_cards(length) for length in range(19, 11, -1))
+
+
 @dataclass(frozen=True)
 class Kind:
     """What a kind of private value looks like, and which part at its start or end is kept."""
@@ -61,25 +87,44 @@ KINDS = (
     Kind("service key", r"(?:sk|pk|ghp|gho|xox[abp])[_-][A-Za-z0-9_-]{16,}", kept_start="[a-z]+[_-]"),
     Kind("secret", rf"{_ASSIGNED}[^\s\"'=:,;]{{6,}}", kept_start=_ASSIGNED),
     Kind("ip", rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)"),
-    Kind("card", r"[3-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])", kept_start=r"\d", kept_end=r"\d"),
+    Kind("card", "|".join(CARDS), kept_start="|".join(first for first, _ in CARD_ISSUERS), kept_end=r"\d"),
     Kind("social security number", r"\d{3}-\d{2}-\d{4}(?![\w-])"),
     Kind("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)", kept_start=r"\+\d{1,3}[ .-]?(?=\D?\d{3}\D)"),
     Kind("foreign phone", r"\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)", kept_start=r"\+\d{1,3}[ .(-]|\+\d\d"),
     Kind("person", rf"{_TITLE}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+){{0,2}}", kept_start=_TITLE),
 )
-#: Any private value.  It starts where no other word, number or address goes on, which is tested first.
-PRIVATE = rf"(?<![\w.%+-])(?:{'|'.join(k.pattern for k in KINDS)})"
+#: Private values start where no other word, number or address goes on, which is tested first.
+_START = r"(?<![\w.%+-])"
+#: Any private value but cards, which no pattern can tell from other numbers.
+PRIVATE = rf"{_START}(?:{'|'.join(k.pattern for k in KINDS if k.name != 'card')})"
+
+
+def card_numbers(text: Column) -> Column:
+    """The numbers in a text that have an issuer, a length and a checksum of cards."""
+    candidates = F.flatten(F.array(*(F.regexp_extract_all(text, F.lit(f"{_START}(?=({cards}))"), F.lit(1)) for cards in CARDS)))
+    valid = F.filter(F.array_distinct(candidates), lambda x: _luhn(F.regexp_replace(x, r"\D", "")) % 10 == 0)
+    return F.when(text.rlike(rf"{_START}\d{{4}}(?:[ -]?\d){{8}}"), valid).otherwise(F.array().cast("array<string>"))
+
+
+def private_pattern(text: Column) -> Column:
+    """The pattern of all private values of one text: ``PRIVATE`` and the text's own card numbers."""
+
+    def extend(cards: Column) -> Column:
+        own = F.concat(F.lit(f"|{_START}(?:"), F.array_join(cards, "|"), F.lit(r")(?![\w-])"))
+        return F.concat(F.lit(PRIVATE), F.when(F.size(cards) > 0, own).otherwise(F.lit("")))
+
+    return _with(card_numbers(text), extend)
 
 
-def private_values(text: Column) -> Column:
-    """The private values of a text in order; a null text has none.
+def private_values(text: Column, pattern: Column) -> Column:
+    """The private values of a text in order, given its ``private_pattern``; a null text has none.
 
     All of them hold a digit or one of ``@ = : _ -`` next to a letter, or follow a
     title, which is quicker to test than the kinds.
     """
     titled = reduce(Column.__or__, (text.contains(f"{title}{end}") for title in TITLES for end in (" ", ". ")))
     possible = text.rlike("[0-9@=:]|[a-z][_-][A-Za-z0-9_-]{16}") | titled
-    return F.when(possible, F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    return F.when(possible, F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -230,7 +275,7 @@ def surrogate(value: Column, key: str) -> Column:
     )
 
 
-def key_without_clashes(df: DataFrame, secret: str, text: str = "text", tries: int = 5) -> str:
+def key_without_clashes(found: DataFrame, secret: str, tries: int = 5) -> str:
     """A key, derived from ``secret``, that gives all private values of a corpus different surrogates.
 
     Permutations of one format cannot clash, but values of two formats can, and a
@@ -238,7 +283,7 @@ def key_without_clashes(df: DataFrame, secret: str, text: str = "text", tries: i
     one key after another until neither happens; after ``tries`` keys the best of
     them is taken.  Which key comes out depends only on the values and ``secret``.
     """
-    values = reliable_checkpoint(df.select(F.explode(private_values(F.col(text))).alias("value")).distinct())
+    values = reliable_checkpoint(found.select(F.explode("found").alias("value")).distinct())
     found = []
     for attempt in range(tries):
         key = f"{secret}/{attempt}"
@@ -258,14 +303,15 @@ def replace_private_values(df: DataFrame, secret: str, text: str = "text") -> Da
     ``replaced``, the kinds of the replaced values in text order.  Texts without
     private values, null ones included, stay as they are.
     """
-    key = key_without_clashes(df, secret, text)
     old = F.col("row")[text]
-    found = df.select(F.struct("*").alias("row")).withColumn("found", private_values(old))
+    found = df.select(F.struct("*").alias("row")).withColumn("pattern", private_pattern(old))
+    found = found.withColumn("found", private_values(old, F.col("pattern")))
+    key = key_without_clashes(found, secret)
 
     def fill(part: Column, i: Column) -> Column:
         return F.concat(part, F.when(i < F.size("found"), surrogate(F.get("found", i), key)).otherwise(F.lit("")))
 
-    new = F.array_join(F.transform(F.split(old, PRIVATE), fill), "")
+    new = F.array_join(F.transform(F.split(old, F.col("pattern")), fill), "")
     return found.select(
         "row", F.when(F.size("found") > 0, new).otherwise(old).alias("text"), F.transform("found", kind_of).alias("replaced")
     )
