@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +36,11 @@ ALPHABETS = (
     "βγδζθκλμνξπρστφχψ",
 )
 HEX_ALPHABETS = ("0123456789", "abcdef")
-#: Titles that announce a person's name.
+#: Titles that announce a person's name.  Without one, a name is found after a listed given name.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora")
-_TITLE = rf"(?:{'|'.join(TITLES)})\b\.? "
+_TITLE = rf"(?:(?:{'|'.join(TITLES)})\b\.? )++"
+_GIVEN = rf"(?<!\p{{L}})(?:{'|'.join(name for names in GIVEN_NAMES for name in names)})"
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*+"
 #: First digits of card numbers and how many digits the numbers have: Visa, American Express, Mastercard,
 #: Diners Club, JCB, Mir, RuPay, Troy, and Maestro with Discover and UnionPay.
 CARD_ISSUERS = (
@@ -91,7 +92,7 @@ KINDS = (
     Kind("social security number", r"\d{3}-\d{2}-\d{4}(?![\w-])"),
     Kind("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)", kept_start=r"\+\d{1,3}[ .-]?(?=\D?\d{3}\D)"),
     Kind("foreign phone", r"\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)", kept_start=r"\+\d{1,3}[ .(-]|\+\d\d"),
-    Kind("person", rf"{_TITLE}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+){{0,2}}", kept_start=_TITLE),
+    Kind("person", rf"(?=\p{{Lu}})(?:{_TITLE}{_NAME}(?: {_NAME}){{0,2}}|{_GIVEN}(?: {_NAME}){{1,2}})", kept_start=_TITLE),
 )
 #: Private values start where no other word, number or address goes on, which is tested first.
 _START = r"(?<![\w.%+-])"
@@ -106,24 +107,40 @@ def card_numbers(text: Column) -> Column:
     return F.when(text.rlike(rf"{_START}\d{{4}}(?:[ -]?\d){{8}}"), valid).otherwise(F.array().cast("array<string>"))
 
 
+def name_words(person: Column) -> Column:
+    """The words of a person's name without titles."""
+    return F.split(F.regexp_replace(person, f"^{_TITLE}", ""), " ")
+
+
+def names_in(text: Column) -> Column:
+    """Every word of the names that a text gives with a title or in full."""
+    people = F.regexp_extract_all(text, F.lit(_START + KINDS[-1].pattern), F.lit(0))
+    return F.array_distinct(F.flatten(F.transform(people, name_words)))
+
+
 def private_pattern(text: Column) -> Column:
-    """The pattern of all private values of one text: ``PRIVATE`` and the text's own card numbers."""
+    """The pattern of all private values of one text.
+
+    Beside ``PRIVATE`` it has the text's own card numbers and the words of its
+    names, so that a name is also found where it stands alone.
+    """
 
-    def extend(cards: Column) -> Column:
-        own = F.concat(F.lit(f"|{_START}(?:"), F.array_join(cards, "|"), F.lit(r")(?![\w-])"))
-        return F.concat(F.lit(PRIVATE), F.when(F.size(cards) > 0, own).otherwise(F.lit("")))
+    def any_of(values: Column, before: str, after: str) -> Column:
+        pattern = F.concat(F.lit(f"|{before}(?:"), F.array_join(values, "|"), F.lit(f"){after}"))
+        return F.when(F.size(values) > 0, pattern).otherwise(F.lit(""))
 
-    return _with(card_numbers(text), extend)
+    cards = _with(card_numbers(text), lambda x: any_of(x, _START, r"(?![\w-])"))
+    names = _with(names_in(text), lambda x: any_of(x, r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"))
+    return F.concat(F.lit(PRIVATE), cards, names)
 
 
 def private_values(text: Column, pattern: Column) -> Column:
     """The private values of a text in order, given its ``private_pattern``; a null text has none.
 
-    All of them hold a digit or one of ``@ = : _ -`` next to a letter, or follow a
-    title, which is quicker to test than the kinds.
+    All but names hold a digit or one of ``@ = : _ -`` next to a letter, which is
+    quicker to test than the kinds; with names, the pattern is longer than ``PRIVATE``.
     """
-    titled = reduce(Column.__or__, (text.contains(f"{title}{end}") for title in TITLES for end in (" ", ". ")))
-    possible = text.rlike("[0-9@=:]|[a-z][_-][A-Za-z0-9_-]{16}") | titled
+    possible = text.rlike("[0-9@=:]|[a-z][_-][A-Za-z0-9_-]{16}") | (F.length(pattern) > len(PRIVATE))
     return F.when(possible, F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
