@@ -122,33 +122,6 @@ def hit_keywords(
     return F.array_compact(F.array(*tests))
 
 
-def pattern_columns(key_word: Column) -> list[Column]:
-    """Columns that let a keyword held in a table be matched row by row.
-
-    Only keywords with wildcards need a LIKE pattern, which Spark compiles per row
-    when it is not a literal.  The empty keyword is in every value and counts as one.
-    """
-    escaped = F.concat(F.lit("%"), F.replace(key_word, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
-    return [
-        (key_word.rlike("[%_]") | (key_word == "")).alias("_wild"),
-        escaped.alias("_pat"),
-        F.lower(escaped).alias("_pat_low"),
-        F.lower(key_word).alias("_kw_low"),
-    ]
-
-
-def table_keyword_test(raw: Column, lowered: Column, case_sensitive: Column | None, *, text: bool) -> Column:
-    """Join condition between a value and a keyword row built by ``pattern_columns``."""
-    wild, pat, pat_low = F.col("_wild"), F.col("_pat"), F.col("_pat_low")
-    kw, kw_low = F.col("key_word"), F.col("_kw_low")
-    insensitive = F.when(wild, F.like(lowered, pat_low)).otherwise(F.contains(lowered, kw_low))
-    if case_sensitive is None:
-        return insensitive
-    value = lowered if text else raw
-    sensitive = F.when(wild, F.like(value, pat)).otherwise(F.contains(value, kw))
-    return F.when(case_sensitive, sensitive).otherwise(insensitive)
-
-
 def type_priority(type_code: Column, layout: str) -> Column:
     """Sort priority of a (trimmed) object type code in a report layout."""
     table = FLAT_TYPE_PRIORITY if layout == "flat" else PARENTED_TYPE_PRIORITY

@@ -10,17 +10,21 @@ text never enters a shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import IntegerType, LongType, ShortType
 
+from catseek.functions.patterns import keyword_test, validate_keywords
 from catseek.operators import searches as S
-from catseek.operators.definitions import assemble
+from catseek.operators.definitions import assemble, seams, text_lines
 from catseek.operators.keyword_match import keyword_hits as match_keywords
 from catseek.operators.keyword_match import prepare_keywords
+from catseek.operators.matrix import flag_names, name_flags
 from catseek.operators.objects import qualified
-from catseek.operators.scope import all_database_rules, with_rules
+from catseek.operators.scope import all_database_rules, search_scope, with_rules
 from catseek.plans.documents import requested_keywords
 from catseek.session import new_run_dir
 from catseek.sources.catalog import Catalog, load_catalog, read_table, trim_type
@@ -292,7 +296,27 @@ def boundary_split_hits(spark: SparkSession, path: str) -> DataFrame:
     cat = load_catalog(spark, path)
     keywords = ["dead", "lock"]
     rules = all_database_rules(cat.databases)
-    full = with_rules(assemble(cat.definitions, skip_null=True), rules, "left")
-    whole = match_keywords(full, ["db", "object_id"], "text", keywords, "case_sensitive", text=True)
+    cut = with_rules(seams(cat.definitions, max(map(len, keywords)) - 1), rules, "left")
+    found = match_keywords(cut, ["db", "object_id"], "text", keywords, "case_sensitive", text=True)
     piecewise = S.definition_hits(cat, keywords, rules, how="left")
-    return whole.join(piecewise, ["db", "object_id", "key_word"], "left_anti").distinct()
+    return found.distinct().join(piecewise, ["db", "object_id", "key_word"], "left_anti")
+
+
+def hit_lines(cat: Catalog, keywords: Sequence[str]) -> DataFrame:
+    """Lines of code of user databases that hold a keyword, ``db, object_id, object_name, line_no, line`` and a flag each.
+
+    Lines and keywords that a fragment boundary cuts are whole again; case does not matter.
+    """
+    words = validate_keywords(keywords)
+    low = F.lower("line")
+    tests = [keyword_test(low, low, word, None, text=True) for word in words]
+    definitions = with_rules(cat.definitions, search_scope(cat.databases, "parented")).drop("case_sensitive")
+    lines = text_lines(definitions, reduce(or_, tests))
+    names = qualified(cat.schemas, cat.objects).select("db", "object_id", "object_name").distinct()
+    flags = [F.when(test, F.lit(1).cast(ShortType())).alias(name) for test, name in zip(tests, flag_names(words))]
+    return name_flags(lines.join(names, ["db", "object_id"]).select("db", "object_id", "object_name", "line_no", "line", *flags), words)
+
+
+def definition_hit_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of code in which 'dead' or 'lock' occurs, with object and line number."""
+    return hit_lines(load_catalog(spark, path), ["dead", "lock"])

@@ -38,7 +38,7 @@ from catseek.operators.matrix import (
 from catseek.operators.objects import drop_system_tables, qualified
 from catseek.operators.keyword_match import keyword_hits
 from catseek.operators.scope import all_database_rules, search_scope, with_rules
-from catseek.sources.catalog import Catalog, load_catalog
+from catseek.sources.catalog import Catalog, load_catalog, read_table
 
 DEAD_LOCK = ("dead", "lock")
 
@@ -198,6 +198,20 @@ def report_parented_names_any(spark: SparkSession, path: str) -> DataFrame:
     return search_parented(load_catalog(spark, path), DEAD_LOCK, "any", "only")
 
 
+def report_parented_top_keywords(spark: SparkSession, path: str, most: int = 10) -> DataFrame:
+    """Parented report over all sources for the most requested keywords, any of which may hit.
+
+    Keywords that differ only in case are one.  The flags ``kw_1`` to ``kw_10`` follow
+    the keywords in code-point order; with fewer keywords the last ones are NULL.
+    """
+    asked = read_table(spark, path, "search_keywords").where("key_word is not null").groupBy(F.lower("key_word").alias("key_word"))
+    top = asked.count().orderBy(F.desc("count"), "key_word").limit(most).collect()
+    names = {word: f"kw_{i}" for i, word in enumerate(sorted(row.key_word for row in top), 1)}
+    report = search_parented(load_catalog(spark, path), list(names), "any", "yes", aliases=names)
+    missing = [F.lit(None).cast("smallint").alias(f"kw_{i}") for i in range(len(names) + 1, most + 1)]
+    return report.select(*report.columns[:-1], *missing, "set")
+
+
 def rank_flat(spark: SparkSession, path: str) -> DataFrame:
     """The flat any-keyword report, numbered in report order."""
     cat = load_catalog(spark, path)

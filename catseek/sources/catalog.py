@@ -62,6 +62,13 @@ SCHEMAS: dict[str, StructType] = {
         ("dbs", StringType()),
     ),
     "search_keywords": _schema(("request_id", LongType()), ("key_word", StringType())),
+    "cat_job_steps": _schema(
+        ("job_id", LongType()),
+        ("step_id", IntegerType()),
+        ("step_name", StringType()),
+        ("db", StringType()),
+        ("command", StringType()),
+    ),
     "documents": _schema(
         ("doc_id", LongType()),
         ("text", StringType()),
