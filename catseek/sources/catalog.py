@@ -7,6 +7,8 @@ Object ids are unique only within one database; every id join includes ``db``.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,10 @@ from pyspark.sql.types import (
 )
 
 
+# Footers that a schema check reads at a time.
+FOOTER_READERS = 16
+
+
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
@@ -114,16 +120,30 @@ def check_schema(actual: StructType, declared: StructType, name: str) -> None:
         raise ValueError(f"{name}: schema mismatch: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, location: str, declared: StructType, name: str) -> None:
+    """Compare the footer of every file with the declared schema.
+
+    Only footers are read, several at a time.
+    """
+    files = spark.read.schema(declared).parquet(location).inputFiles()
+    if len(files) < 2:
+        return check_schema(spark.read.parquet(location).schema, declared, name)
+    with ThreadPoolExecutor(FOOTER_READERS) as readers:
+        found = readers.map(lambda file: spark.read.option("basePath", location).parquet(file).schema, files)
+        for file, schema in zip(files, found, strict=True):
+            check_schema(schema, declared, f"{name} ({file.rsplit('/', 1)[-1]})")
+
+
 def read_table(spark: SparkSession, path: str, name: str, *, strict: bool = False) -> DataFrame:
     """Read one extract with its declared schema.
 
-    With ``strict`` the file footer is compared with the declared schema first
-    and a mismatch raises, instead of Spark filling missing columns with NULL.
+    With ``strict`` every file is compared with the declared schema first and a
+    mismatch raises, instead of Spark filling missing columns with NULL.
     """
     location = table_path(path, name)
     declared = SCHEMAS[name]
     if strict:
-        check_schema(spark.read.parquet(location).schema, declared, name)
+        check_files(spark, location, declared, name)
     return spark.read.schema(declared).parquet(location)
 
 
@@ -158,9 +178,9 @@ class Catalog:
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def load_catalog(spark: SparkSession, path: str, *, strict: bool = False) -> Catalog:
-    """Read the catalog extracts found in ``path`` (one parquet per table)."""
-    t = {name: read_table(spark, path, name, strict=strict) for name in CATALOG_TABLES}
+def load_catalog(spark: SparkSession, path: str, *, strict: Collection[str] = ()) -> Catalog:
+    """Read the catalog extracts found in ``path`` (one parquet per table), those in ``strict`` with a schema check."""
+    t = {name: read_table(spark, path, name, strict=name in strict) for name in CATALOG_TABLES}
     return Catalog(
         databases=t["cat_databases"],
         schemas=t["cat_schemas"],
@@ -195,6 +215,7 @@ __all__ = [
     "Catalog",
     "MESSAGING_LISTS",
     "SCHEMAS",
+    "check_files",
     "check_schema",
     "database_rules",
     "load_catalog",

@@ -1,21 +1,17 @@
 """Loading raw catalog extracts into clean tables.
 
-Each job reads its extract with the declared schema (a mismatch fails the
-job), removes exact repeats, sends rows it cannot place to a quarantine
-table, and writes the clean table partitioned by ``db``.  Every run writes a
-new snapshot folder under the shared folder, so a rerun replaces what readers
-see and never appends to an earlier run; nothing is deleted.
+Each job reads its extract with the declared schema (a mismatch in any file fails
+the job), removes exact repeats, sends rows it cannot place to a quarantine
+table, and publishes the clean table partitioned by ``db``.  A rerun replaces
+what readers see and never appends to an earlier run.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from catseek.session import new_run_dir
-from catseek.sources.catalog import SCHEMAS, Catalog, load_catalog, trim_type
+from catseek.sources.catalog import MESSAGING_LISTS, load_catalog, trim_type
+from catseek.sources.published import publish
 
 OBJECT_COLUMNS = [
     "db",
@@ -30,22 +26,6 @@ OBJECT_COLUMNS = [
 ]
 
 
-# Every column a clean table may hold, with its type.
-CLEAN_SCHEMA = StructType(
-    [f for f in SCHEMAS["cat_objects"].fields]
-    + [f for f in SCHEMAS["cat_definitions"].fields if f.name in ("colid", "text")]
-    + [f for f in SCHEMAS["cat_columns"].fields if f.name == "column_id"]
-)
-
-
-@dataclass
-class IngestResult:
-    """Where one ingest run wrote its clean and quarantined rows."""
-
-    clean_path: str
-    quarantine_path: str
-
-
 def clean_objects(objects: DataFrame, databases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split object rows into (clean, quarantine).
 
@@ -72,69 +52,32 @@ def clean_owned(rows: DataFrame, objects: DataFrame, key: list[str]) -> tuple[Da
     return clean, quarantine
 
 
-def _write(clean: DataFrame, quarantine: DataFrame, run_dir: str, table: str) -> IngestResult:
-    """Write ``<run_dir>/<table>.parquet`` (partitioned by db) and its quarantine.
-
-    The clean table keeps the extract's file name, so the run folder can be
-    read back like an extract folder (``read_table(spark, run_dir, table)``).
-    """
-    result = IngestResult(f"{run_dir}/{table}.parquet", f"{run_dir}/quarantine/{table}")
-    clean.write.partitionBy("db").parquet(result.clean_path)
-    quarantine.write.parquet(result.quarantine_path)
-    return result
-
-
-def ingest_objects(cat: Catalog, run_dir: str) -> IngestResult:
-    clean, quarantine = clean_objects(cat.objects, cat.databases)
-    return _write(clean, quarantine, run_dir, "cat_objects")
-
-
-def ingest_definitions(cat: Catalog, run_dir: str) -> IngestResult:
-    rows = cat.definitions.select("db", "object_id", "colid", "text")
-    clean, quarantine = clean_owned(rows, cat.objects, ["db", "object_id", "colid"])
-    return _write(clean, quarantine, run_dir, "cat_definitions")
-
-
-def ingest_columns(cat: Catalog, run_dir: str) -> IngestResult:
-    rows = cat.columns.select("db", "object_id", "column_id", "name")
-    clean, quarantine = clean_owned(rows, cat.objects, ["db", "object_id", "column_id"])
-    return _write(clean, quarantine, run_dir, "cat_columns")
-
-
-def ingest_messaging(cat: Catalog, run_dir: str) -> str:
-    path = f"{run_dir}/messaging.parquet"
-    cat.messaging().distinct().write.partitionBy("db").parquet(path)
-    return path
-
-
-def _read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a written table back; ``db`` stays a string whatever the folder names look like."""
-    fields = {f.name: f for f in CLEAN_SCHEMA.fields}
-    schema = StructType([fields[c] for c in columns])
-    return spark.read.schema(schema).parquet(path).select(*columns)
+def ingest(clean: DataFrame, quarantine: DataFrame, table: str) -> DataFrame:
+    """Publish a clean table and its quarantine; returns the clean table as readers now see it."""
+    publish(quarantine, f"quarantine_{table}")
+    return publish(clean, table, ["db"])
 
 
 def catalog_ingest_objects(spark: SparkSession, path: str) -> DataFrame:
     """Load object extracts into the clean catalog table; unknown databases quarantined."""
-    result = ingest_objects(load_catalog(spark, path, strict=True), new_run_dir(spark, "catalog_ingest_objects"))
-    return _read_back(spark, result.clean_path, OBJECT_COLUMNS)
+    cat = load_catalog(spark, path, strict=["cat_objects", "cat_databases"])
+    return ingest(*clean_objects(cat.objects, cat.databases), "cat_objects")
 
 
 def catalog_ingest_definitions(spark: SparkSession, path: str) -> DataFrame:
     """Load definition fragments into a clean table; fragments of unknown objects quarantined."""
-    result = ingest_definitions(
-        load_catalog(spark, path, strict=True), new_run_dir(spark, "catalog_ingest_definitions")
-    )
-    return _read_back(spark, result.clean_path, ["db", "object_id", "colid", "text"])
+    cat = load_catalog(spark, path, strict=["cat_definitions", "cat_objects"])
+    return ingest(*clean_owned(cat.definitions, cat.objects, ["db", "object_id", "colid"]), "cat_definitions")
 
 
 def catalog_ingest_columns(spark: SparkSession, path: str) -> DataFrame:
     """Load column extracts into a clean table; columns of unknown objects quarantined."""
-    result = ingest_columns(load_catalog(spark, path, strict=True), new_run_dir(spark, "catalog_ingest_columns"))
-    return _read_back(spark, result.clean_path, ["db", "object_id", "column_id", "name"])
+    cat = load_catalog(spark, path, strict=["cat_columns", "cat_objects"])
+    clean, quarantine = clean_owned(cat.columns, cat.objects, ["db", "object_id", "column_id"])
+    return ingest(clean.select(cat.columns.columns), quarantine, "cat_columns")
 
 
 def catalog_ingest_messaging(spark: SparkSession, path: str) -> DataFrame:
     """Combine the three messaging name lists into one table tagged by kind."""
-    out = ingest_messaging(load_catalog(spark, path, strict=True), new_run_dir(spark, "catalog_ingest_messaging"))
-    return _read_back(spark, out, ["db", "name", "type_desc"])
+    cat = load_catalog(spark, path, strict=[table for table, _ in MESSAGING_LISTS])
+    return publish(cat.messaging().distinct(), "messaging", ["db"])

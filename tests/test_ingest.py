@@ -8,8 +8,9 @@ import tempfile
 
 import pytest
 
-from catseek.sources.catalog import SCHEMAS, read_table
-from catseek.sources.ingest import clean_objects, clean_owned
+from catseek.sources.catalog import SCHEMAS, load_catalog, read_table
+from catseek.sources.ingest import catalog_ingest_objects, clean_objects, clean_owned
+from catseek.sources.published import current_table
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -55,14 +56,21 @@ def test_sample_extracts_pass_the_strict_check(spark, sf001):
         assert read_table(spark, sf001, table, strict=True).columns == SCHEMAS[table].fieldNames()
 
 
-def test_ingested_run_folder_reads_like_an_extract_folder(spark, sf001):
-    from catseek.sources.catalog import load_catalog
-    from catseek.sources.ingest import ingest_objects
+def test_a_rerun_replaces_the_clean_table(spark, sf001, sf0001):
+    for path in (sf001, sf0001, sf0001):
+        found = catalog_ingest_objects(spark, path)
+        cat = load_catalog(spark, path)
+        expected = cat.objects.join(cat.databases.select("db"), "db", "left_semi").select("db", "object_id").distinct()
+        assert found.count() == expected.count()
+        assert found.where("type like '% '").count() == 0
+        assert current_table(spark, "cat_objects", found).count() == found.count()
 
-    run = os.path.join(tempfile.mkdtemp(prefix="catseek-ingest-"), "run")
-    cat = load_catalog(spark, sf001)
-    ingest_objects(cat, run)
-    again = read_table(spark, run, "cat_objects", strict=True)
-    expected = cat.objects.join(cat.databases.select("db"), "db", "left_semi").select("db", "object_id").distinct()
-    assert again.count() == expected.count()
-    assert again.where("type like '% '").count() == 0
+
+def test_every_file_of_an_extract_is_checked(spark):
+    folder = tempfile.mkdtemp(prefix="catseek-ingest-")
+    location = os.path.join(folder, "cat_columns.parquet")
+    # Made-up extracts; the second file lacks a column.
+    spark.createDataFrame([("app", 1, 1, "id")], SCHEMAS["cat_columns"]).coalesce(1).write.parquet(location)
+    spark.createDataFrame([("app", 1, 2)], "db string, object_id long, column_id int").coalesce(1).write.mode("append").parquet(location)
+    with pytest.raises(ValueError, match="missing column name"):
+        read_table(spark, folder, "cat_columns", strict=True)
