@@ -28,8 +28,10 @@ BANDS, ROWS = 48, 6
 LEAST_AGREEMENT = int(BANDS * ROWS * 0.8 - 5 * np.sqrt(BANDS * ROWS * 0.16))
 #: Sets with fewer shingles link only with equal sets.
 LEAST_SHINGLES = SIMILARITY // (100 - SIMILARITY)
-#: Sets that meet in one task at most, on average.
-TILE = 500
+#: Texts, and signatures, that meet in one task at most, on average.
+TILE, SIGNATURE_TILE = 500, 4000
+#: Times that the sets of a band are compared with another leader before all its pairs are.
+ATTEMPTS = 1
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS, _SHIFTS = (_RANDOM.integers(0, 2**64, BANDS * ROWS, np.uint64) for _ in range(2))
@@ -127,100 +129,151 @@ def buckets(sets: DataFrame) -> DataFrame:
 
 
 def agreeing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs ``a, b`` whose signatures agree often enough."""
+    """Those pairs ``center, node`` whose signatures agree often enough."""
 
     @F.pandas_udf("int")
     def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
         left, right = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (a, b))
         return pd.Series((left == right).sum(axis=1, dtype=np.int32))
 
-    sides = [sets.select(F.col("node").alias(k), F.col("signature").alias(f"signature_{k}")) for k in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(agreement("signature_a", "signature_b") >= LEAST_AGREEMENT).select("a", "b")
+    sides = [sets.select(F.col("node").alias(k), F.col("signature").alias(f"{k}_signature")) for k in ("center", "node")]
+    agree = agreement("center_signature", "node_signature") >= LEAST_AGREEMENT
+    return pairs.join(sides[0], "center").join(sides[1], "node").where(agree).select("center", "node")
 
 
-def confirmed(df: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those pairs ``a, b`` whose full shingle sets are similar enough.
-
-    The text of each ``b`` is sent to its ``a``, that of ``a`` once for every TILE
-    partners, so that no task gets all partners of a popular text.
-    """
+def around_centers(pairs: DataFrame) -> DataFrame:
+    """Meetings ``place, tile, node, central`` of every center with its partners, TILE of them at a time on average."""
     pairs = reliable_checkpoint(pairs)
-    tiles = pairs.groupBy("a").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    dealt = pairs.join(tiles, "a").select("a", F.pmod(F.hash("b"), F.col("tiles")).alias("tile"), F.col("b").alias("node"))
-    firsts = dealt.select("a", "tile", F.col("a").alias("node")).distinct()
-    places = dealt.union(firsts).join(sets.select("node", "text_key"), "node")
-    texts = _texts(df).join(broadcast_if_small(reliable_checkpoint(places)), "text_key").select("a", "tile", "node", "text")
+    tiles = pairs.groupBy("center").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    dealt = pairs.join(tiles, "center").select("center", F.pmod(F.hash("node"), F.col("tiles")).alias("tile"), "node")
+    centers = dealt.select("center", "tile", F.col("center").alias("node"), F.lit(True).alias("central")).distinct()
+    return dealt.withColumn("central", F.lit(False)).union(centers).withColumnRenamed("center", "place")
+
+
+class _Centers:
+    """Shingle sets that others are compared with."""
+
+    def __init__(self) -> None:
+        self.nodes: list[int] = []
+        self.sets: list[np.ndarray] = []
+        self._index: tuple[np.ndarray, np.ndarray] | None = None
+
+    def linked(self, found: np.ndarray) -> list[int]:
+        """The nodes of all sets that are similar enough to this one."""
+        if self._index is None:
+            everything = np.concatenate(self.sets)
+            order = np.argsort(everything, kind="stable")
+            self._index = everything[order], np.repeat(np.arange(len(self.sets)), [len(x) for x in self.sets])[order]
+        shingles, owners = self._index
+        first, last = np.searchsorted(shingles, found, "left"), np.searchsorted(shingles, found, "right")
+        counts = last - first
+        places = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+        common = np.bincount(owners[places], minlength=len(self.sets))
+        sizes = np.array([len(x) for x in self.sets]) + len(found)
+        return [self.nodes[i] for i in np.flatnonzero(100 * common >= SIMILARITY * (sizes - common))]
+
+
+def confirmed(df: DataFrame, sets: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the central sets of a place and tile and the others there, from their full texts.
+
+    A text is sent once to each place where it meets others, however many they are.
+    """
+    places = meetings.distinct().join(sets.select("node", "text_key"), "node")
+    texts = _texts(df).join(broadcast_if_small(reliable_checkpoint(places)), "text_key").select("place", "tile", "central", "node", "text")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, own = None, np.empty(0, np.uint64)
+        here, centers = None, _Centers()
         for batch in batches:
             links = []
-            for a, node, text in zip(batch["a"], batch["node"], batch["text"], strict=True):
-                found = word_pairs(text)
-                if a == node:
-                    current, own = a, found
-                elif a != current:
-                    raise ValueError("a text came before the one that it is compared with")
+            for place, tile, central, node, text in batch.itertuples(index=False, name=None):
+                if (place, tile) != here:
+                    here, centers = (place, tile), _Centers()
+                if central:
+                    centers.nodes.append(node)
+                    centers.sets.append(word_pairs(text))
                 else:
-                    common = len(np.intersect1d(own, found, assume_unique=True))
-                    if 100 * common >= SIMILARITY * (len(own) + len(found) - common):
-                        links.append((a, node))
+                    links += [(center, node) for center in centers.linked(word_pairs(text))]
             yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
-    dealt_out = texts.repartition("a", "tile").sortWithinPartitions("a", "tile", F.col("node") != F.col("a"))
-    return dealt_out.mapInPandas(compare, "a long, b long").distinct()
+    dealt = texts.repartition("place", "tile").sortWithinPartitions("place", "tile", F.col("central").desc())
+    return dealt.mapInPandas(compare, "a long, b long").distinct()
 
 
-def unsettled_pairs(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of one band that no links have joined yet and whose signatures agree.
+def apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``key, node, component, cell`` of the bands whose members links have not joined to one component yet.
 
-    Members of a band are cut into tiles, and every two tiles meet in one place.
-    Only agreeing pairs leave it, so neither memory nor output grows with a band.
+    Cells cut large components into parts of about TILE nodes.
     """
     known = connected_components(links).withColumnRenamed("node", "linked")
-    others = members.where("node != leader").join(known, F.col("node") == F.col("linked"), "left")
-    others = reliable_checkpoint(others.select("key", "node", F.coalesce("component", "node").alias("component")))
-    apart = (
-        others.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-        .where("low < high")
-        .select("key", "tiles")
+    cells = known.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("cells"))
+    known = known.join(cells, "component").withColumn("cell", F.pmod(F.hash("linked"), F.col("cells")))
+    placed = reliable_checkpoint(
+        members.join(known, F.col("node") == F.col("linked"), "left").select(
+            "key", "node", F.coalesce("component", "node").alias("component"), F.coalesce("cell", F.lit(0)).alias("cell")
+        )
     )
+    open_bands = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return reliable_checkpoint(placed.join(open_bands.select("key"), "key"))
+
+
+def pairs_with_leaders(rest: DataFrame, attempt: int) -> DataFrame:
+    """Pairs ``center, node`` of every band's members with one of them, chosen anew for each band and attempt."""
+    chance = F.xxhash64("key", "node", F.lit(attempt))
+    leaders = rest.groupBy("key").agg(F.min(F.struct(chance, "node", "component")).alias("leader"))
+    other = F.col("component") != F.col("leader.component")
+    return rest.join(leaders, "key").where(other).select(F.col("leader.node").alias("center"), "node").distinct()
+
+
+def remaining_meetings(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """Meetings ``place, tile, node, central`` of all sets of one band in different components whose signatures agree.
+
+    Members of a band are cut into tiles, and signatures of every two tiles are
+    compared in one task.  Of two sets that agree, one is sent to the cell of the
+    other's component.  So what leaves the task grows with sets, not with pairs.
+    """
+    tiles = rest.groupBy("key").agg(F.ceil(F.count("*") / SIGNATURE_TILE).cast("int").alias("tiles"))
     tile = F.pmod(F.hash("node"), F.col("tiles"))
     met = (
-        others.join(apart, "key")
-        .select("key", "node", "component", tile.alias("tile"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+        rest.join(tiles, "key")
+        .withColumns({"tile": tile, "other": F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))})
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
         .join(sets.select("node", "signature"), "node")
     )
 
-    def pairs_of(group: list[tuple]) -> np.ndarray:
-        nodes, components, tiles = (np.array([row[i] for row in group], np.int64) for i in range(3))
-        all_minima = np.frombuffer(b"".join(row[3] for row in group), np.uint8).reshape(len(group), BANDS * ROWS)
+    def meetings_of(group: list[tuple]) -> np.ndarray:
+        nodes, components, cells, tiles = (np.array([row[i] for row in group], np.int64) for i in range(4))
+        all_minima = np.frombuffer(b"".join(row[4] for row in group), np.uint8).reshape(len(group), BANDS * ROWS)
         one_tile = len(set(tiles.tolist())) == 1
-        found = [np.empty((0, 2), np.int64)]
+        found = [np.empty((0, 4), np.int64)]
         for i in range(len(group) - 1):
             new = (components[i + 1 :] != components[i]) & (one_tile | (tiles[i + 1 :] != tiles[i]))
             later = np.flatnonzero(new) + i + 1
-            partners = nodes[later[(all_minima[later] == all_minima[i]).sum(axis=1) >= LEAST_AGREEMENT]]
-            found.append(np.column_stack([np.minimum(partners, nodes[i]), np.maximum(partners, nodes[i])]))
-        return np.concatenate(found)
+            later = later[(all_minima[later] == all_minima[i]).sum(axis=1) >= LEAST_AGREEMENT]
+            central = np.where(components[later] < components[i], later, i)
+            other = np.where(components[later] < components[i], i, later)
+            for node, is_central in ((central, 1), (other, 0)):
+                found.append(np.column_stack([components[central], cells[central], nodes[node], np.full(len(node), is_central)]))
+        return np.unique(np.concatenate(found), axis=0)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place, group = None, []
+        def described(found: list[np.ndarray]) -> pd.DataFrame:
+            rows = np.unique(np.concatenate([np.empty((0, 4), np.int64), *found]), axis=0)
+            return pd.DataFrame({"place": rows[:, 0], "tile": rows[:, 1], "node": rows[:, 2], "central": rows[:, 3] == 1})
+
+        here, group = None, []
         for batch in batches:
-            found = [np.empty((0, 2), np.int64)]
+            found = []
             for key, low, high, *member in batch.itertuples(index=False, name=None):
-                if (key, low, high) != place:
-                    found.append(pairs_of(group))
-                    place, group = (key, low, high), []
+                if (key, low, high) != here:
+                    found.append(meetings_of(group))
+                    here, group = (key, low, high), []
                 group.append(member)
-            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
-        yield pd.DataFrame(pairs_of(group), columns=["a", "b"])
+            yield described(found)
+        yield described([meetings_of(group)])
 
-    columns = ["key", "low", "high", "node", "component", "tile", "signature"]
-    dealt_out = met.select(columns).repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    return dealt_out.mapInPandas(compare, "a long, b long").distinct()
+    columns = ["key", "low", "high", "node", "component", "cell", "tile", "signature"]
+    dealt = met.select(columns).repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return dealt.mapInPandas(compare, "place long, tile int, node long, central boolean")
 
 
 def near_copies(df: DataFrame) -> DataFrame:
@@ -232,9 +285,9 @@ def near_copies(df: DataFrame) -> DataFrame:
     without words or text are groups of their own, and an id is null only where
     the whole group has none.
 
-    All sets of a band are first compared with one of them, and only those that
-    links have not joined by then with each other.  So a group of copies costs
-    comparisons in proportion to its members.
+    All sets of a band are first compared with one of them, and what links have not
+    joined by then with others.  Only what is left is compared pair by pair.  So a
+    group of copies costs comparisons in proportion to its members.
     """
     described = reliable_checkpoint(signatures(df).withColumn("row", F.monotonically_increasing_id()))
     equal = described.where("n_shingles > 0").groupBy("name", "check").agg(F.min("row").alias("node"))
@@ -247,10 +300,16 @@ def near_copies(df: DataFrame) -> DataFrame:
     sets = described.where(F.size("keys") > 0).join(copies, "row", "left_anti").withColumnRenamed("row", "node")
 
     members = reliable_checkpoint(buckets(sets))
-    with_leader = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = reliable_checkpoint(confirmed(df, sets, agreeing(with_leader, sets)))
-    later = confirmed(df, sets, unsettled_pairs(members, links, sets))
-    components = connected_components(links.union(later))
+    pairs = members.where("node != leader").select(F.col("leader").alias("center"), "node").distinct()
+    links = reliable_checkpoint(confirmed(df, sets, around_centers(agreeing(pairs, sets))))
+    for attempt in range(ATTEMPTS + 1):
+        rest = apart(members, links)
+        if rest.isEmpty():
+            break
+        last = attempt == ATTEMPTS
+        meetings = remaining_meetings(rest, sets) if last else around_centers(agreeing(pairs_with_leaders(rest, attempt), sets))
+        links = reliable_checkpoint(links.union(confirmed(df, sets, meetings)))
+    components = connected_components(links)
 
     grouped = rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))

@@ -55,6 +55,7 @@ def test_groups_equal_those_of_all_pairs(spark, texts):
 def test_links_that_a_band_leader_does_not_have_are_found(spark, texts, monkeypatch):
     # Bands of one minimum put unlike documents together, and tiles of three cut them apart again.
     monkeypatch.setattr(minhash, "TILE", 3)
+    monkeypatch.setattr(minhash, "SIGNATURE_TILE", 3)
     monkeypatch.setattr(minhash, "band_keys", lambda found: found[:, :4].astype("int64") % 5)
     assert groups_found(spark, texts) == groups_by_all_pairs(texts)
 
