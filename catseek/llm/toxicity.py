@@ -142,10 +142,13 @@ def fit(df: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> Model:
     learnable = df.where(~held_out())
     confirmed = learnable.join(known.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
     features = Features()
-    samples = [
-        [features(row.text) for row in part.select("text").orderBy(order).limit(n).toLocalIterator()]
-        for part, n in ((confirmed, most), (learnable, 2 * most))
-    ]
+
+    def sample(part: DataFrame, n: int) -> list[np.ndarray]:
+        # Hashes are spread evenly, so this bound lets about twice as many rows through as are taken.
+        bound = min(2**63 - 1, -(2**63) + 2**65 * n // max(1, part.count()))
+        return [features(row.text) for row in part.where(order <= bound).select("text").orderBy(order).limit(n).toLocalIterator()]
+
+    samples = [sample(part, n) for part, n in ((confirmed, most), (learnable, 2 * most))]
     samples = [[x for x in sample if len(x)] for sample in samples]
     if not all(samples):
         return Model(np.zeros(1 << FEATURE_BITS, np.float32), float(np.log(prior / (1 - prior))))
