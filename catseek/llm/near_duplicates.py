@@ -267,9 +267,12 @@ def linked(df: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     texts = _texts(df).join(broadcast_if_small(reliable_checkpoint(needed)), "doc_id")
 
     def again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for batch in batches:
             for first in range(0, len(batch), 500):
-                part = batch.iloc[first : first + 500]
+                part = batch.iloc[first : first + 500].drop_duplicates("set_id")
+                part = part[~part["set_id"].isin(seen)]
+                seen.update(part["set_id"])
                 yield pd.DataFrame({"set_id": part["set_id"], "found": [shingles(text).tobytes() for text in part["text"]]})
 
     found = texts.mapInPandas(again, "set_id long, found binary")
@@ -365,9 +368,27 @@ def near_duplicate_groups(df: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(df: DataFrame) -> DataFrame:
-    """The documents without near copies of a document with a smaller id."""
-    copies = near_duplicate_groups(df).where("doc_id != component_id").select("doc_id").distinct()
-    return df.join(broadcast_if_small(reliable_checkpoint(copies)), "doc_id", "left_anti").select(*df.columns)
+    """One row of every group of near copies, and all rows whose text has no words.
+
+    Rows are told apart by a hash of id and text, so ids may be null or have several
+    texts.  Rows equal in both are one document, of which one row stays.
+    """
+    rows = df.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    grouped = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    is_copy = F.col("doc_id") != F.col("component_id")
+    marks = reliable_checkpoint(
+        grouped.where("n_shingles > 0")
+        .groupBy(F.col("doc_id").alias("key"))
+        .agg(F.max(is_copy).alias("copy"), F.count("*").alias("rows"))
+        .where("copy or rows > 1")
+        .select("key", "copy")
+    )
+    kept = rows.join(broadcast_if_small(marks), "key", "left_anti")
+    repeated = marks.where("not copy")
+    if not repeated.isEmpty():
+        again = rows.join(broadcast_if_small(repeated), "key", "left_semi")
+        kept = kept.unionByName(again.groupBy("key").agg(F.first("row").alias("row")))
+    return kept.select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, path: str) -> DataFrame:
