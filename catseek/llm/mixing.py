@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catseek.llm.prefix_sums import range_of, range_starts
-from catseek.llm.text import broadcast_if_small, first_words, read_documents, word_count
+from catseek.llm.text import broadcast_if_small, read_documents, word_count
 from catseek.session import reliable_checkpoint
 
 #: No source is repeated more often than this.
@@ -117,14 +117,12 @@ def mix_documents(df: DataFrame) -> DataFrame:
 def repeat_to_targets(df: DataFrame) -> DataFrame:
     """The mixed corpus with the input's columns: documents repeated or left out as the mix decides.
 
-    The document at the cut of a source comes once more with its first words only.
+    No text is cut: the document at the cut of a source comes once more if at least
+    half of its words are due, which brings the source nearest to its target.
     """
-    none = F.array().cast("array<long>")
-    whole = F.when(F.col("epochs") > 0, F.array_repeat(F.lit(-1).cast("long"), F.col("epochs").cast("int")))
-    part = F.when(F.col("part") > 0, F.array("part"))
-    copies = mix_documents(df).select("row", F.explode(F.concat(F.coalesce(whole, none), F.coalesce(part, none))).alias("only"))
-    text = F.when(F.col("only") < 0, F.col("row.text")).otherwise(first_words(F.col("row.text"), F.col("only")))
-    return copies.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in df.columns))
+    due = (F.col("part") > 0) & (2 * F.col("part") >= F.col("size"))
+    times = (F.col("epochs") + due.cast("long")).cast("int")
+    return mix_documents(df).select("row", F.explode(F.array_repeat(F.lit(True), times))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 #: A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-#: A word with the white space before it.
-SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -26,12 +24,6 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The opening ``count`` words of a text with the white space between them."""
-    spaced = F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0))
-    return F.array_join(F.slice(spaced, F.lit(1), count.cast("int")), "")
-
-
 def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000, most_bytes: int = 16 << 20) -> DataFrame:
     """Mark a materialised table for broadcast when its measured size is within both bounds.
 
