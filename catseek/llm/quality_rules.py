@@ -10,23 +10,28 @@ from pyspark.sql import functions as F
 
 from catseek.llm.text import WORD, read_documents, words
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of the languages in ``STOP_WORD_LANGUAGES``: English, German, French and Spanish.
 STOP_WORDS = (
     "a", "and", "as", "for", "from", "in", "is", "it", "of", "on", "that", "the", "this", "to", "was", "with",
     "das", "dem", "den", "der", "des", "die", "ein", "eine", "für", "ist", "mit", "nicht", "und", "von", "zu",
     "avec", "dans", "des", "en", "est", "et", "la", "le", "les", "ou", "pas", "pour", "que", "qui", "un", "une",
     "al", "como", "con", "de", "del", "el", "las", "los", "no", "para", "por", "se", "su", "una", "y",
 )
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a document when ``measure`` lies between ``least`` and ``most``, both included."""
+    """Keep a document when ``measure`` lies between ``least`` and ``most``, both included.
+
+    With ``languages``, the rule only judges documents that are stated to be in one of them.
+    """
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
+    languages: tuple[str, ...] = ()
 
 
 #: The default thresholds.  Measures are the columns that ``with_measures`` adds.
@@ -35,7 +40,7 @@ RULES = (
     Rule("few repeated phrases", "repeat_word_ratio", most=0.5),
     Rule("word length", "mean_word_length", least=2, most=15),
     Rule("few symbols", "symbol_ratio", most=0.05),
-    Rule("stop words", "stop_word_ratio", least=0.05),
+    Rule("stop words", "stop_word_ratio", least=0.05, languages=STOP_WORD_LANGUAGES),
     Rule("few repeated lines", "dup_line_ratio", most=0.5),
 )
 
@@ -70,7 +75,7 @@ def _repeated(placed: str) -> Column:
     return F.filter(placed, has_twin)
 
 
-def measure(df: DataFrame, text: str = "text") -> DataFrame:
+def measure(df: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """Measure every text: counts and ratios of words, symbols, stop words, lines and phrases.
 
     Returns the input row as the struct ``row`` beside the measures, so columns
@@ -78,7 +83,9 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
     three-word phrases that occur at least twice in the text, the first
     occurrence included.  ``n_dup_lines`` counts lines that hold a word and equal
     an earlier line.  A null text counts as empty; ratios of an empty text are 0.
+    ``language`` is that of the column of this name, or null where there is none.
     """
+    stated = F.col("row")[language].cast("string") if language in df.columns else F.lit(None).cast("string")
     return (
         df.select(F.struct("*").alias("row"))
         .withColumn("body", F.coalesce(F.col("row")[text], F.lit("")))
@@ -88,6 +95,7 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("repeated", _repeated("phrases"))
         .select(
             "row",
+            stated.alias("language"),
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.regexp_count("body", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -112,9 +120,15 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
 
 def compile_rules(rules: tuple[Rule, ...] = RULES) -> Column:
     """One boolean expression over the measures that is true when every rule holds."""
-    limits = [F.col(r.measure) >= r.least for r in rules if r.least is not None]
-    limits += [F.col(r.measure) <= r.most for r in rules if r.most is not None]
-    return reduce(Column.__and__, limits, F.lit(True))
+
+    def holds(rule: Rule) -> Column:
+        limits = [F.col(rule.measure) >= rule.least] if rule.least is not None else []
+        limits += [F.col(rule.measure) <= rule.most] if rule.most is not None else []
+        within = reduce(Column.__and__, limits, F.lit(True))
+        judged = F.coalesce(F.col("language").isin(*rule.languages), F.lit(False)) if rule.languages else F.lit(True)
+        return ~judged | within
+
+    return reduce(Column.__and__, map(holds, rules), F.lit(True))
 
 
 def keep_good_documents(df: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
