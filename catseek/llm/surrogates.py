@@ -34,8 +34,13 @@ ALPHABETS = (
     "бвгджзклмнпрстфхцчшщ",
     "αεηιουω",
     "βγδζθκλμνξπρστφχψ",
+    "ãåæąęěőøõűů",
+    "çćčďđğłñńňřśşšťźżž",
 )
-HEX_ALPHABETS = ("0123456789", "abcdef")
+#: Those of secrets, in which hexadecimal values stay so and others stay others.
+SECRET_ALPHABETS = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", *ALPHABETS[3:])
+#: Any letter or digit that a surrogate changes.
+CHANGED = f"[{''.join(ALPHABETS)}{''.join(ALPHABETS[1:]).upper()}]"
 #: Titles that announce a person's name.  Without one, a name is found after a listed given name.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora")
 _TITLE = rf"(?:(?:{'|'.join(TITLES)})\b\.? )++"
@@ -86,7 +91,7 @@ KINDS = (
     Kind("email", r"[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", kept_end=r"\.[A-Za-z]+"),
     Kind("cloud key", r"A[KS]IA[0-9A-Z]{16}(?!\w)", kept_start="A[KS]IA"),
     Kind("service key", r"(?:sk|pk|ghp|gho|xox[abp])[_-][A-Za-z0-9_-]{16,}", kept_start="[a-z]+[_-]"),
-    Kind("secret", rf"{_ASSIGNED}[^\s\"'=:,;]{{6,}}", kept_start=_ASSIGNED),
+    Kind("secret", rf"{_ASSIGNED}(?=[^\s\"'=:,;]*{CHANGED})[^\s\"'=:,;]{{6,}}", kept_start=_ASSIGNED),
     Kind("ip", rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)"),
     Kind("card", "|".join(CARDS), kept_start="|".join(first for first, _ in CARD_ISSUERS), kept_end=r"\d"),
     Kind("social security number", r"\d{3}-\d{2}-\d{4}(?![\w-])"),
@@ -154,46 +159,57 @@ def _number(*parts: Column) -> Column:
     return F.conv(F.substring(F.sha2(F.concat_ws("/", *parts), 256), 1, 15), 16, 10).cast("long")
 
 
+def _further(c: Column, alphabets: Column, step: Callable[[Column], Column]) -> Column:
+    """The letter that stands ``step(letters in it)`` places after ``c`` in its alphabet."""
+
+    def move(letters: Column) -> Column:
+        size = F.length(letters)
+        return F.substring(letters, ((F.position(c, letters) - 1 + step(size)) % size + 1).cast("int"), F.lit(1))
+
+    return F.coalesce(_with(F.get(F.filter(alphabets, lambda x: (c != "") & x.contains(c)), 0), move), c)
+
+
 def _turn(part: Column, stream: Column, alphabets: Column) -> Column:
     """Move every letter of ``part`` along its alphabet, as far as the hexadecimal ``stream`` says."""
 
     def letter(c: Column, i: Column) -> Column:
         step = F.conv(F.substring(stream, i % 31 * 2 + 1, F.lit(2)), 16, 10).cast("int")
-
-        def move(letters: Column) -> Column:
-            return F.substring(letters, (F.position(c, letters) - 1 + step) % F.length(letters) + 1, F.lit(1))
-
-        return F.coalesce(_with(F.get(F.filter(alphabets, lambda x: (c != "") & x.contains(c)), 0), move), c)
+        return _further(c, alphabets, lambda size: step)
 
     return F.array_join(F.transform(F.split(part, ""), letter), "")
 
 
 def _permute(value: Column, key: str, alphabets: Column) -> Column:
-    """A keyed permutation of all lower-case values with the same alphabets at the same places.
+    """A keyed permutation of all lower-case values with the same alphabets at the same places, that changes each.
 
-    Each round changes one half of the value by a hash of the other (a Feistel network).
+    The first letter moves by at least one place, as a hash of the others says.
+    Then each round changes one half of the others by a hash of the other half and
+    of the new first letter (a Feistel network).
     """
+    others = F.substring(value, F.lit(2), F.length(value))
+    half = (F.length(others) / 2).cast("int")
+    first = _further(F.substring(value, 1, 1), alphabets, lambda size: _number(F.lit(key), others) % (size - 1) + 1)
 
-    def turn(halves: Column, n: Column) -> Column:
-        stream = F.sha2(F.concat_ws("/", F.lit(key), n.cast("string"), halves["b"]), 256)
-        changed = _with(stream, lambda x: _turn(halves["a"], x, alphabets))
-        return F.struct(halves["b"].alias("a"), changed.alias("b"))
+    def turn(x: Column, n: Column) -> Column:
+        stream = F.sha2(F.concat_ws("/", F.lit(key), n.cast("string"), x["first"], x["b"]), 256)
+        changed = _with(stream, lambda s: _turn(x["a"], s, alphabets))
+        return F.struct(x["first"].alias("first"), x["b"].alias("a"), changed.alias("b"))
 
-    half = (F.length(value) / 2).cast("int")
-    halves = F.struct(F.substring(value, F.lit(1), half).alias("a"), F.substring(value, half + 1, F.length(value)).alias("b"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(4)), halves, turn, lambda x: F.concat(x["a"], x["b"]))
+    a, b = F.substring(others, F.lit(1), half), F.substring(others, half + 1, F.length(value))
+    start = F.struct(first.alias("first"), a.alias("a"), b.alias("b"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(4)), start, turn, lambda x: F.concat(x["first"], x["a"], x["b"]))
 
 
 def _in_format(value: Column, key: str, alphabets: Column) -> Column:
     """Permute the letters and digits of a value; case and all other characters stay where they are."""
 
     def bare(x: Column) -> Column:
-        return F.regexp_replace(x, r"[^\p{L}\p{N}]", "")
+        return F.regexp_replace(x, f"[^{CHANGED[1:]}", "")
 
     def restore(new: Column) -> Column:
         def place(c: Column, i: Column) -> Column:
             letter = F.substring(new, F.length(bare(F.substring(value, F.lit(1), i))) + 1, F.lit(1))
-            return F.when(~c.rlike(r"[\p{L}\p{N}]"), c).when(c.rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
+            return F.when(~c.rlike(CHANGED), c).when(c.rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
 
         return F.array_join(F.transform(F.split(value, ""), place), "")
 
@@ -218,18 +234,24 @@ def _card_end(value: Column, new: Column) -> Column:
 
 
 def _ip(value: Column, key: str) -> Column:
-    """Another address; its two halves change each other in turn."""
+    """Another address, found as in ``_permute``: its first number always changes."""
     part = F.transform(F.split(value, r"\."), lambda x: x.cast("long"))
 
-    def turn(halves: Column, n: Column) -> Column:
-        moved = (halves["a"] + _number(F.lit(key), n.cast("string"), halves["b"].cast("string"))) % 65536
-        return F.struct(halves["b"].alias("a"), moved.alias("b"))
+    def start(p: Column) -> Column:
+        others = p[1] * 65536 + p[2] * 256 + p[3]
+        first = (p[0] + 1 + _number(F.lit(key), others.cast("string")) % 255) % 256
+        return F.struct(first.alias("first"), F.floor(others / 4096).alias("a"), (others % 4096).alias("b"))
+
+    def turn(x: Column, n: Column) -> Column:
+        moved = (x["a"] + _number(F.lit(key), n.cast("string"), x["first"].cast("string"), x["b"].cast("string"))) % 4096
+        return F.struct(x["first"].alias("first"), x["b"].alias("a"), moved.alias("b"))
 
     def write(x: Column) -> Column:
-        return F.concat_ws(".", *(F.floor(n).cast("string") for half in "ab" for n in (x[half] / 256, x[half] % 256)))
+        others = x["a"] * 4096 + x["b"]
+        numbers = (x["first"], F.floor(others / 65536), F.floor(others / 256) % 256, others % 256)
+        return F.concat_ws(".", *(n.cast("string") for n in numbers))
 
-    halves = _with(part, lambda p: F.struct((p[0] * 256 + p[1]).alias("a"), (p[2] * 256 + p[3]).alias("b")))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(4)), halves, turn, write)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(4)), _with(part, start), turn, write)
 
 
 def _given_name(word: Column, key: str) -> Column:
@@ -264,20 +286,26 @@ def surrogate(value: Column, key: str) -> Column:
 
     People's names are replaced word by word, so a surname has one surrogate
     whatever stands before it.  Listed given names keep their gender, and other
-    names their last letter.  A card's last digit is computed from the others.
+    names their last letter; where one would become a listed name, which already is
+    the surrogate of another, it is permuted again.  A card's last digit is computed
+    from the others.
     """
+    listed = F.array(*(F.lit(name) for names in GIVEN_NAMES for name in names))
 
     def replace(x: Column) -> Column:
         kind, start, end = x["kind"], x["start"], x["end"]
         core = F.substring(value, F.length(start) + 1, F.length(value) - F.length(start) - F.length(end))
         person = kind == "person"
-        hexadecimal = (kind == "secret") & core.rlike("^[0-9A-Fa-f]+$")
-        alphabets = F.when(hexadecimal, F.array(*map(F.lit, HEX_ALPHABETS))).otherwise(F.array(*map(F.lit, ALPHABETS)))
+        alphabets = F.when(kind == "secret", F.array(*map(F.lit, SECRET_ALPHABETS))).otherwise(F.array(*map(F.lit, ALPHABETS)))
 
         def word(w: Column) -> Column:
             last = F.when(person, F.substring(w, -1, 1)).otherwise(F.lit(""))
-            other = F.concat(_in_format(F.substring(w, F.lit(1), F.length(w) - F.length(last)), key, alphabets), last)
-            return F.coalesce(F.when(person, _given_name(w, key)), other)
+
+            def permute(now: Column, n: Column) -> Column:
+                other = F.concat(_in_format(F.substring(now, F.lit(1), F.length(w) - F.length(last)), key, alphabets), last)
+                return F.when((n == 1) | (person & F.array_contains(listed, now)), other).otherwise(now)
+
+            return F.coalesce(F.when(person, _given_name(w, key)), F.aggregate(F.sequence(F.lit(1), F.lit(4)), w, permute))
 
         new = F.array_join(F.transform(F.when(person, F.split(core, " ")).otherwise(F.array(core)), word), " ")
         return _with(F.concat(start, new), lambda n: F.concat(n, F.when(kind == "card", _card_end(value, n)).otherwise(end)))
@@ -292,20 +320,24 @@ def surrogate(value: Column, key: str) -> Column:
     )
 
 
-def key_without_clashes(found: DataFrame, secret: str, tries: int = 5) -> str:
+def key_without_clashes(found: DataFrame, secret: str, tries: int = 20) -> str:
     """A key, derived from ``secret``, that gives all private values of a corpus different surrogates.
 
-    Permutations of one format cannot clash, but values of two formats can, and a
-    value could stay as it is.  The distinct values are counted by surrogate for
-    one key after another until neither happens; after ``tries`` keys the best of
-    them is taken.  Which key comes out depends only on the values and ``secret``.
+    Names are checked word by word.  Surrogates differ from each other and from
+    their values by construction, however many there are, but for one case: a name
+    that a key exchanges with a listed given name would stay.  That hits about one
+    key in thirty, whatever the corpus.  So the distinct values are counted by
+    surrogate for one key after another until none stays or clashes.  Which key
+    comes out depends only on the values and ``secret``.
     """
-    values = reliable_checkpoint(found.select(F.explode("found").alias("value")).distinct())
+    values = found.select(F.explode("found").alias("value")).distinct()
+    parts = F.when(kind_of(F.col("value")) == "person", name_words(F.col("value"))).otherwise(F.array("value"))
+    values = reliable_checkpoint(values.select(F.explode(parts).alias("value")).distinct())
     found = []
     for attempt in range(tries):
         key = f"{secret}/{attempt}"
         replaced = values.select("value", surrogate(F.col("value"), key).alias("surrogate"))
-        unchanged = F.max((F.col("value") == F.col("surrogate")).cast("int"))
+        unchanged = F.max(((F.col("value") == F.col("surrogate")) & F.col("value").rlike(f"{CHANGED}.")).cast("int"))
         by_surrogate = replaced.groupBy("surrogate").agg(F.count("*").alias("values"), unchanged.alias("unchanged"))
         found.append((by_surrogate.where("values > 1 or unchanged = 1").count(), attempt, key))
         if found[-1][0] == 0:
