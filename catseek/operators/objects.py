@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catseek.functions.patterns import type_priority
+from catseek.operators.keyword_match import bounded_broadcast
 from catseek.sources.catalog import trim_type
 
 
@@ -60,6 +61,14 @@ def parent_names(schemas: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def only_named(objects: DataFrame, keys: DataFrame) -> DataFrame:
+    """The objects that ``keys``, a materialised table ``db, object_id``, names.
+
+    While the keys are few they are broadcast, so that objects are not shuffled.
+    """
+    return objects.join(bounded_broadcast(keys.distinct()), ["db", "object_id"], "left_semi")
+
+
 def with_parents(objects_df: DataFrame, schemas: DataFrame, objects: DataFrame) -> DataFrame:
     """Attach the parent's name, type and description, one hop, same database.
 

@@ -35,8 +35,9 @@ from catseek.functions.patterns import (
 )
 from catseek.operators.definitions import assemble
 from catseek.operators.keyword_match import keyword_hits
-from catseek.operators.objects import drop_system_tables, qualified, with_parents
+from catseek.operators.objects import drop_system_tables, only_named, qualified, with_parents
 from catseek.operators.scope import with_rules
+from catseek.session import reliable_checkpoint
 from catseek.sources.catalog import Catalog
 
 Keywords = Sequence[str] | DataFrame
@@ -107,8 +108,9 @@ def parented_catalog_hits(
 ) -> DataFrame:
     """Hits of sets 1 to 3 with parents: definition texts, object names and column names.
 
-    The hits of all sets meet the objects in one join, and parents are looked up
-    for the hits alone.  D, PK and UQ found by name are shown without schema; a
+    The hits of all sets are materialised and meet the objects in one join.  Only
+    objects that hit, and then only their parents, are named, so the whole table of
+    objects is read but not shuffled.  D, PK and UQ found by name are shown without schema; a
     column is shown bare, with the object that owns it as parent.
     """
     searches = {SET_DEFINITION: definition_hits, SET_OBJECT_NAME: object_name_hits, SET_COLUMN_NAME: column_name_hits}
@@ -116,11 +118,15 @@ def parented_catalog_hits(
     hits = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     if SET_COLUMN_NAME not in sets:
         hits = hits.withColumn("column_name", F.lit(None).cast(StringType()))
-    owners = qualified(cat.schemas, cat.objects)
-    found = hits.join(owners if include_system_tables else drop_system_tables(owners), ["db", "object_id"], "inner")
+    hits = reliable_checkpoint(hits)
+    owners = qualified(cat.schemas, only_named(cat.objects, hits.select("db", "object_id")))
+    found = reliable_checkpoint(
+        hits.join(owners if include_system_tables else drop_system_tables(owners), ["db", "object_id"], "inner")
+    )
+    parents = only_named(cat.objects, found.select("db", F.col("parent_object_id").alias("object_id")))
     column = F.col("set") == SET_COLUMN_NAME
     bare = (F.col("set") == SET_OBJECT_NAME) & F.col("type").isin(*BARE_NAME_TYPES)
-    return with_parents(found, cat.schemas, cat.objects).select(
+    return with_parents(found, cat.schemas, parents).select(
         "db",
         F.when(column, F.col("column_name")).when(bare, F.col("name")).otherwise(F.col("object_name")).alias("object_name"),
         F.when(column, "C").otherwise(F.col("type")).alias("type"),

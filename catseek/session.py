@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-shared folder for checkpoints and job output.
 
-    The folder is the one the cluster names in ``spark.checkpoint.dir``.  When
-    the session has none, the SQL warehouse folder is used and registered as
-    the checkpoint folder, so that ``DataFrame.checkpoint()`` works too.
+    The folder is the one the cluster names in ``spark.checkpoint.dir``, and a
+    cluster without one is an error.  In local mode the SQL warehouse folder is
+    used then and registered as the checkpoint folder, so that
+    ``DataFrame.checkpoint()`` works too.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -23,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_catseek"
     sc.setCheckpointDir(fallback)
     return fallback

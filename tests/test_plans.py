@@ -43,3 +43,17 @@ def test_no_python_and_no_text_in_keyed_shuffles(spark, sf001):
         assert inputs
         for columns in inputs:
             assert "text#" not in columns and "_low#" not in columns
+
+
+def test_parented_report_never_shuffles_all_objects(spark, sf001):
+    cat = load_catalog(spark, sf001)
+    filters = "spark.sql.optimizer.runtime.bloomFilter.enabled"  # their subqueries would repeat parts of the plan
+    spark.conf.set(filters, "false")
+    try:
+        lines = plan_of(search_parented(cat, ["dead", "lock"], "all", "only")).split("\n")
+    finally:
+        spark.conf.unset(filters)
+    scans = [i for i, line in enumerate(lines) if re.search(r"FileScan parquet.*cat_objects|FileScan parquet \[db#\d+,object_id#\d+L,schema_id", line)]
+    assert scans
+    for i in scans:
+        assert "LeftSemi" in next(line for line in reversed(lines[:i]) if "Exchange" in line or "LeftSemi" in line)
