@@ -332,7 +332,9 @@ def key_without_clashes(found: DataFrame, secret: str, tries: int = 20) -> str:
     """
     values = found.select(F.explode("found").alias("value")).distinct()
     parts = F.when(kind_of(F.col("value")) == "person", name_words(F.col("value"))).otherwise(F.array("value"))
-    values = reliable_checkpoint(values.select(F.explode(parts).alias("value")).distinct())
+    values = values.select(F.explode(parts).alias("value")).distinct()
+    tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = reliable_checkpoint(values.repartition(tasks, "value"))
     found = []
     for attempt in range(tries):
         key = f"{secret}/{attempt}"
