@@ -8,7 +8,7 @@ some block of their sketches, and only those are compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,8 +25,8 @@ SHINGLE = 5
 SIMILARITY = 80
 #: A size band reaches from one power of this to the next.
 BAND = 1.6
-#: Bits of the sketch that candidates are compared by.
-SKETCH_BITS = 1024
+#: A sketch has two to four bits for each shingle, within these bounds.
+LEAST_BITS, MOST_BITS = 1 << 8, 1 << 16
 #: Slots in which the frequencies of all shingles are counted.
 FREQUENCY_BITS = 21
 #: Sets of one block key that are paired by a join at most; larger groups are compared in tiles of TILE sets.
@@ -87,8 +87,33 @@ def shingles(text: bytes | None) -> np.ndarray:
 
 
 def parity_sketch(found: np.ndarray) -> bytes:
-    """The bits that an odd number of shingles toggles."""
-    return np.packbits(np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+    """The bits that an odd number of shingles toggles.
+
+    The number of bits is a power of two that grows with the set, so that sketches
+    of long texts tell them apart as well as those of short ones.
+    """
+    bits = min(max(1 << (2 * len(found)).bit_length(), LEAST_BITS), MOST_BITS)
+    return np.packbits(np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def folded(sketches: Iterable[bytes], width: int) -> np.ndarray:
+    """Sketches of one or more lengths at the given length in bytes, one row of 64-bit numbers for each.
+
+    The exclusive or of its parts turns a long sketch into the shorter one of the same set.
+    """
+    rows = [np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width // 8), axis=0) for x in sketches]
+    return np.array(rows, np.uint64).reshape(-1, width // 8)
+
+
+def sketch_distances(a: pd.Series, b: pd.Series) -> np.ndarray:
+    """Bits in which sketches differ, two by two, each at the length of the shorter one."""
+    distances = np.zeros(len(a), np.int64)
+    widths = np.minimum(a.map(len), b.map(len)).to_numpy(np.int64)
+    for width in np.unique(widths).tolist():
+        rows = np.flatnonzero(widths == width)
+        different = folded(a.iloc[rows], width) ^ folded(b.iloc[rows], width)
+        distances[rows] = np.bitwise_count(different).sum(axis=1)
+    return distances
 
 
 def most_differences(size: int, other: int) -> int:
@@ -248,8 +273,7 @@ def linked(df: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("long")
     def distance(a: pd.Series, b: pd.Series) -> pd.Series:
-        bits = [np.frombuffer(b"".join(x), np.uint64).reshape(-1, SKETCH_BITS // 64) for x in (a, b)]
-        return pd.Series(np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1).astype(np.int64))
+        return pd.Series(sketch_distances(a, b))
 
     @F.pandas_udf("long")
     def common(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -317,11 +341,12 @@ def _close_pairs(apart: DataFrame, sets: DataFrame) -> DataFrame:
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         low, high = (group[group["tile"] == group[end].iloc[0]] for end in ("low", "high"))
-        sketches = np.frombuffer(b"".join(high["sketch"]), np.uint64).reshape(len(high), -1)
+        width = int(group["sketch"].map(len).min())
+        sketches = folded(high["sketch"], width)
         names, components, sizes = (high[c].to_numpy() for c in ("set_id", "component", "n_shingles"))
         found = [np.empty((0, 2), np.int64)]
-        for row in low.itertuples(index=False):
-            differences = np.bitwise_count(sketches ^ np.frombuffer(row.sketch, np.uint64)).sum(axis=1)
+        for row, sketch in zip(low.itertuples(index=False), folded(low["sketch"], width), strict=True):
+            differences = np.bitwise_count(sketches ^ sketch).sum(axis=1)
             most = (sizes + row.n_shingles) * (100 - SIMILARITY) / (100 + SIMILARITY)
             near = names[(differences <= most) & (components != row.component)]
             found.append(np.column_stack([np.minimum(near, row.set_id), np.maximum(near, row.set_id)]))
