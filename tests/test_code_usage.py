@@ -9,7 +9,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from catseek.operators import keyword_match
+from catseek.operators import code_names, keyword_match
 from catseek.operators.code_names import lowered_names, names_in_code, object_code, whole_texts
 from catseek.plans import profiles, requests, usage
 from catseek.sources.catalog import SCHEMAS, read_table
@@ -112,6 +112,18 @@ def test_names_that_are_no_plain_identifiers(spark):
     assert {r.name for r in names_in_code(one_piece, ["id"], table).collect()} == expected
 
 
+@pytest.mark.parametrize("bound", [code_names.MATCHER_BYTES, 0])
+def test_names_that_share_their_longest_word(spark, monkeypatch, bound):
+    # Made-up names and code; with a bound of zero bytes the names stay distributed.
+    monkeypatch.setattr(code_names, "MATCHER_BYTES", bound)
+    names = lowered_names(spark.createDataFrame([(f"part {i} (legacy)",) for i in range(300)], "n string"))
+    code = whole_texts(spark.createDataFrame([(i, f"SELECT [Part {i} (Legacy)], xpart 1 (legacy)") for i in range(9)], "id int, text string"), ["id"], "text")
+    found = names_in_code(code, ["id"], names)
+    assert sorted(map(tuple, found.collect())) == [(i, f"part {i} (legacy)") for i in range(9)]
+    if bound:  # No piece of code meets each of the names on its own.
+        assert not re.search(r"(rlike|regexp_like)\(low#", found._jdf.queryExecution().optimizedPlan().toString().lower())
+
+
 def test_lines_with_hits(spark, sample):
     path, t = sample
     schemas = {(r.db, r.schema_id): r.name for r in read_table(spark, path, "cat_schemas").collect()}
