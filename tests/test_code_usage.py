@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 import regex
@@ -98,6 +99,21 @@ def test_links_from_jobs(spark, sample):
     assert len(set(links.values())) > 1
 
 
+def test_links_do_not_pair_code_with_every_object_of_a_common_name(spark, monkeypatch):
+    # Made-up procedures: fifty of one name, each mentioned by fifty others.
+    kept = []
+    checkpoint = usage.reliable_checkpoint
+    monkeypatch.setattr(usage, "reliable_checkpoint", lambda df: kept.append(checkpoint(df)) or kept[-1])
+    day = datetime(2026, 1, 1)
+    rows = [("app", i, 1, "load" if i < 50 else f"run_{i}", "P ", "SQL_STORED_PROCEDURE", 0, day, day) for i in range(100)]
+    objects = spark.createDataFrame(rows, SCHEMAS["cat_objects"])
+    definitions = spark.createDataFrame([("app", i, 1, "exec load" if i >= 50 else "select 1") for i in range(100)], SCHEMAS["cat_definitions"])
+    steps = spark.createDataFrame([(1, 1, "s", "app", "exec run_50")], "job_id long, step_id int, step_name string, db string, command string")
+    found = {r.object_id: r.links for r in usage.links_from_jobs(objects, definitions, steps).collect()}
+    assert found == {i: 2 if i < 50 else 1 if i == 50 else None for i in range(100)}
+    assert max(df.count() for df in kept) <= 100
+
+
 def test_names_that_are_no_plain_identifiers(spark):
     # Made-up names and code; boundaries cut names, also where fragments are shorter than a name.
     names = ["order details (old)", "100%", "a_b", "%%", "x", "über tab", r"odd\E name", "[t]"]
