@@ -6,9 +6,11 @@ import re
 from collections import defaultdict
 from datetime import datetime
 
+import pandas as pd
 import pytest
 import regex
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 
 from catseek.operators import code_names, keyword_match
 from catseek.operators.code_names import lowered_names, names_in_code, object_code, whole_texts
@@ -216,3 +218,8 @@ def test_keyword_tables_of_any_size_give_the_same_hits(spark, monkeypatch):
                 patch.setattr(keyword_match, "MATCHER_BYTES", bound)
                 found = keyword_match.table_hits(df, ["id"], "text", table, "exact", text=text).collect()
                 assert sorted(map(tuple, found)) == expected
+
+
+def test_texts_reach_the_matcher_one_at_a_time(spark):
+    find = keyword_match.find_keywords(pd.DataFrame({"key_word": ["a"], "_kw_low": ["a"]}), spark)
+    assert find.evalType == PythonEvalType.SQL_SCALAR_ARROW_ITER_UDF
