@@ -128,6 +128,21 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+def _order():
+    return F.xxhash64("doc_id", F.lit(7))
+
+
+def _about_first(part: DataFrame, n: int) -> DataFrame:
+    """At least ``n`` rows that come first by hash, and about twice as many at most: hashes are spread evenly."""
+    return part.where(_order() <= min(2**63 - 1, -(2**63) + 2**65 * n // max(1, part.count())))
+
+
+def toxic_candidates(learnable: DataFrame, known: DataFrame, n: int) -> DataFrame:
+    """About ``2 * n`` documents labelled toxic, chosen by id alone, so that other texts are not moved."""
+    toxic = learnable.select("doc_id").join(known.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    return learnable.join(F.broadcast(_about_first(toxic, n).distinct()), "doc_id", "left_semi")
+
+
 def fit(df: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> Model:
     """Train on at most ``most`` toxic and ``2 * most`` other documents outside the held-out quarter.
 
@@ -138,17 +153,13 @@ def fit(df: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> Model:
     known = labels.where(~held_out()).where("toxic is not null")
     toxic, total = known.agg(F.sum("toxic"), F.count("*")).first()
     prior = min(0.5, max(0.001, (toxic or 0) / max(1, total)))
-    order = F.xxhash64("doc_id", F.lit(7))
     learnable = df.where(~held_out())
-    confirmed = learnable.join(known.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
     features = Features()
 
     def sample(part: DataFrame, n: int) -> list[np.ndarray]:
-        # Hashes are spread evenly, so this bound lets about twice as many rows through as are taken.
-        bound = min(2**63 - 1, -(2**63) + 2**65 * n // max(1, part.count()))
-        return [features(row.text) for row in part.where(order <= bound).select("text").orderBy(order).limit(n).toLocalIterator()]
+        return [features(row.text) for row in part.select("text").orderBy(_order()).limit(n).toLocalIterator()]
 
-    samples = [sample(part, n) for part, n in ((confirmed, most), (learnable, 2 * most))]
+    samples = [sample(toxic_candidates(learnable, known, most), most), sample(_about_first(learnable, 2 * most), 2 * most)]
     samples = [[x for x in sample if len(x)] for sample in samples]
     if not all(samples):
         return Model(np.zeros(1 << FEATURE_BITS, np.float32), float(np.log(prior / (1 - prior))))
