@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
-from string import punctuation
+from functools import cache
+from itertools import chain, pairwise
+from string import ascii_letters, digits, punctuation, whitespace
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,64 +26,134 @@ SEQUENCE_LENGTH = 4096
 END_ID = 1
 #: Pieces that one task packs on average; more pieces make more tasks.
 PIECES_PER_TASK = 50_000
-#: Words whose ids a Python worker remembers at most.
-KNOWN_WORDS = 500_000
+#: Characters of text that are encoded together, about.
+TEXT_SIZE = 8_000_000
+#: Words that are merged together at most, so that their tokens stay in the processor's cache.
+MERGED_TOGETHER = 4096
+#: Stands where no token is.
+NO_TOKEN = -1
+#: Letters of words that need not go through the tokenizer itself: those of one or two
+#: bytes, such as Latin, Greek and Cyrillic ones, that normalisation only changes to lower case.
+LETTERS = "".join(c for c in map(chr, range(0x800)) if c.isalpha() and normalize("NFC", c) == c and len(c.lower().encode()) == len(c.encode()))
+_IS_LETTER, _IS_SPACE, _IS_SIGN = (np.array([chr(b) in x for b in range(256)]) for x in (ascii_letters, whitespace, digits + punctuation.replace("|", "")))
+#: Whether the second of two bytes is the end of a letter.
+_ENDS_LETTER = np.tile(_IS_LETTER, 256)
+_ENDS_LETTER[[int.from_bytes(c.encode()) for c in LETTERS if not c.isascii()]] = True
+
+
+def split_words(texts: list[str]) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Words of all texts, and the number of each text's first word and of the end.
+
+    Texts are cut after white space, which is left out, and where a letter and an
+    ASCII sign meet.  Signs that may belong to letters stay with them: an apostrophe
+    before a letter, as in "it's", and the bars of tokens such as ``<|endoftext|>``.
+    """
+    _, starts, data = pa.array(texts, pa.large_string()).buffers()
+    starts, data = np.frombuffer(starts, np.int64), np.frombuffer(data or b"", np.uint8)
+    sign, space = _IS_SIGN[data], _IS_SPACE[data]
+    pair = data.astype(np.uint16)
+    pair[1:] |= pair[:-1] << 8
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:] = space
+    cut[1:-1] |= sign[:-1] & (data[:-1] != ord("'")) & _IS_LETTER[data[1:]]
+    cut[1:-1] |= _ENDS_LETTER[pair[:-1]] & sign[1:]
+    cut[starts] = True
+    cuts = np.flatnonzero(cut)
+    ends = np.concatenate([[0], np.cumsum(np.diff(cuts) - space[cuts[1:] - 1])])
+    words = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(data[~space]))
+    return words, np.searchsorted(cuts, starts)
 
 
 class WordTokenizer:
-    """Token ids of whole texts from the ids of their words.
+    """Token ids of whole texts from the ids of their distinct words.
 
-    The vocabulary splits texts at white space and between letters and
-    punctuation before anything else.  So a word has the same ids wherever it
-    stands, and each run of letters is encoded only once.
+    The vocabulary splits texts at white space and between letters and signs
+    before anything else, so a word has the same ids wherever it stands.  Most
+    words of a large corpus are rare, and encoding them one by one takes the most
+    time.  Words of ``LETTERS`` are therefore merged together, each step for all
+    words of one length; the tokenizer itself encodes the others.
     """
 
     def __init__(self, file: str):
         self._tokenizer = Tokenizer.from_file(file)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._ids: dict[str, bytes] = {}
-
-    def _encode_each(self, texts: list[str]) -> Iterator[np.ndarray]:
-        return (np.array(found.ids, "<u4") for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-
-    def _learn_letters(self, words: list[str]) -> None:
-        """Encode words of letters alone, many in one text, and cut the ids where words end.
-
-        A few letters, such as a capital I with a dot, are normalised to more than
-        letters and end a word early; a text with one of them is encoded word by word.
+        model = json.loads(self._tokenizer.to_str())["model"]
+        vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
+        self._pairs = pd.Index([vocabulary[a] << 32 | vocabulary[b] for a, b in model["merges"]])
+        self._merged = np.array([vocabulary[a + b] for a, b in model["merges"]])
+        self._inner, self._last = np.full((2, 256), NO_TOKEN)
+        for letter in LETTERS.lower():
+            shown = self._tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
+            for byte, sign in zip(letter.encode(), shown, strict=True):
+                self._inner[byte], self._last[byte] = vocabulary[sign], vocabulary[sign + suffix]
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Place of each pair in the order of merges; after all others if it has none."""
+        found = self._pairs.get_indexer((left << 32 | right).ravel()).reshape(left.shape)
+        return np.where(found < 0, len(self._pairs), found)
+
+    def _merge(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of one length, a column of bytes each, one word after the other, and how many each has.
+
+        A step merges the pair of each word that comes first in the order of merges,
+        the leftmost of equal ones.  Tokens stay in the row of their first byte; rows
+        above and below the words hold no token.
         """
-        texts = [words[first : first + 1000] for first in range(0, len(words), 1000)]
-        for part, ids in zip(texts, self._encode_each([" ".join(part) for part in texts]), strict=True):
-            ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
-            if len(ends) == len(part):
-                raw, cuts = ids.tobytes(), [0, *ends.tolist()]
-                self._ids.update(zip(part, map(raw.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
-            else:
-                self._ids.update(zip(part, (x.tobytes() for x in self._encode_each(part)), strict=True))
-
-    def _learn(self, words: set[str]) -> None:
-        letters = set(filter(str.isalpha, words))
-        stems = {word: word.rstrip(punctuation) for word in words - letters}
-        split = {word: stem for word, stem in stems.items() if stem.isalpha()}
-        self._learn_letters(list(letters.union(set(split.values()).difference(self._ids))))
-        others = {word if word not in split else word[len(split[word]) :] for word in stems}.difference(self._ids)
-        self._ids.update(zip(others, (x.tobytes() for x in self._encode_each(list(others))), strict=True))
-        for word, stem in split.items():
-            self._ids[word] = self._ids[stem] + self._ids[word[len(stem) :]]
+        length, words = letters.shape
+        tokens = np.full((length + 2, words), NO_TOKEN)
+        tokens[1:-1] = self._inner[letters]
+        tokens[-2] = self._last[letters[-1]]
+        none = len(self._pairs) << 8
+        order = np.full((length + 2, words), none)
+        order[1:-2] = self._rank(tokens[1:-2], tokens[2:-1]) << 8 | np.arange(1, length)[:, None]
+        before, after = np.arange(tokens.size) - words, np.arange(tokens.size) + words
+        tokens, flat, best = tokens.ravel(), order.ravel(), order.min(axis=0)
+        while len(word := np.flatnonzero(best < none)):
+            row = best[word] & 255
+            left = row * words + word
+            right = after[left]
+            following, previous = after[right], before[left]
+            tokens[left], tokens[right] = self._merged[best[word] >> 8], NO_TOKEN
+            after[left], before[following] = following, left
+            flat[right] = none
+            flat[left] = self._rank(tokens[left], tokens[following]) << 8 | row
+            flat[previous] = self._rank(tokens[previous], tokens[left]) << 8 | previous // words
+            best[word] = order[:, word].min(axis=0)
+        tokens = tokens.reshape(-1, words).T
+        return tokens[tokens != NO_TOKEN], (tokens != NO_TOKEN).sum(axis=1)
+
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of each word as little-endian unsigned 32-bit integers."""
+        length = pc.binary_length(words).to_numpy()
+        plain = pc.match_substring_regex(words, f"^[{LETTERS}]+$").to_numpy(zero_copy_only=False) & (length < 255)
+        _, starts, data = pc.utf8_lower(words).buffers()
+        starts, data = np.frombuffer(starts, np.int64), np.frombuffer(data, np.uint8)
+        others = np.flatnonzero(~plain)
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(words.take(pa.array(others)).to_pylist(), add_special_tokens=False)]
+        numbers, ids, counts = [others], [np.array(list(chain.from_iterable(found)), np.int64)], [np.array(list(map(len, found)), np.int64)]
+        for size in np.unique(length[plain]):
+            same = np.flatnonzero(plain & (length == size))
+            for first in range(0, len(same), MERGED_TOGETHER):
+                part = same[first : first + MERGED_TOGETHER]
+                merged, count = self._merge(data[starts[part] + np.arange(size)[:, None]])
+                numbers.append(part), ids.append(merged), counts.append(count)
+        ends = np.concatenate([[0], 4 * np.cumsum(np.concatenate(counts))])
+        table = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(ids).astype("<u4"))])
+        return table.take(pa.array(np.argsort(np.concatenate(numbers))))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._ids) > KNOWN_WORDS:
-            self._ids.clear()
-        self._learn(set().union(*split).difference(self._ids))
-        for words in split:
-            yield b"".join(map(self._ids.__getitem__, words))
+        words, firsts = split_words(texts)
+        words = words.dictionary_encode()
+        _, ends, ids = self._encode_words(words.dictionary).take(words.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[firsts].tolist()
+        ids = memoryview(ids or b"")
+        return (bytes(ids[start:end]) for start, end in pairwise(ends))
 
 
-_LOADED: dict[str, WordTokenizer] = {}
+@cache
+def _load_tokenizer(file: str) -> WordTokenizer:
+    """The tokenizer of a vocabulary file, loaded once in each Python worker."""
+    return WordTokenizer(file)
 
 
 def tokenize(df: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -92,13 +168,14 @@ def tokenize(df: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LENGTH)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = _LOADED.setdefault(tokenizer_file, WordTokenizer(tokenizer_file))
+        tokenizer = _load_tokenizer(tokenizer_file)
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.iloc[first : first + 256]
-                texts = ["" if text is None else text for text in part["text"]]
+            texts = np.array(["" if text is None else text for text in batch["text"]], object)
+            size = np.cumsum([len(text) for text in texts], dtype=np.int64)
+            for number in np.unique(size // TEXT_SIZE):
+                part = size // TEXT_SIZE == number
                 rows = []
-                for doc_id, found in zip(part["doc_id"], tokenizer.encode(texts), strict=True):
+                for doc_id, found in zip(batch["doc_id"][part], tokenizer.encode(texts[part].tolist()), strict=True):
                     ids = found + end
                     for piece, start in enumerate(range(0, len(ids), 4 * length)):
                         rows.append((doc_id, piece, start // 4, len(ids[start : start + 4 * length]) // 4, ids[start : start + 4 * length]))
